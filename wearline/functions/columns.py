@@ -43,7 +43,7 @@ def normalise_state(c: Column | str) -> Column:
 def normalise_text(c: Column | str) -> Column:
     """Trim, collapse inner runs of white space to one space and lower-case; null stays null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def wear_state(vb: Column | str, degraded: float = 0.15, critical: float = 0.30) -> Column:

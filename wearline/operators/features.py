@@ -115,4 +115,56 @@ def feature_report(raw_columns: list[str], features: DataFrame) -> dict:
     }
 
 
-__all__ = ["build_feature_table", "cutting_mechanics", "feature_report", "DERIVED_FEATURES"]
+
+
+def _feature_table_sql() -> str:
+    from wearline.operators.ingest import CLEAN_READINGS_SQL
+
+    def frame(n):
+        return f"(PARTITION BY unit_id ORDER BY cycle ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+    rolling = []
+    for n in ROLLING_WINDOWS:
+        rolling += [
+            f"avg(vibration_rms_ms2) OVER {frame(n)} AS vib_rms_roll_mean_{n}",
+            f"coalesce(stddev_samp(vibration_rms_ms2) OVER {frame(n)}, 0.0e0) AS vib_rms_roll_std_{n}",
+            f"avg(spectral_kurtosis) OVER {frame(n)} AS kurtosis_roll_mean_{n}",
+            f"avg(spindle_temp_rise_C) OVER {frame(n)} AS temp_roll_mean_{n}",
+        ]
+    w = "(PARTITION BY unit_id ORDER BY cycle)"
+    base = ", ".join(FEATURE_BASE_COLUMNS)
+    return f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+b AS (
+  SELECT {base},
+    cutting_force_N / nullif(feed_rate_mm_rev * depth_of_cut_mm + 1e-6, 0.0e0) AS specific_cutting_energy_Jmm3,
+    feed_rate_mm_rev * depth_of_cut_mm * rpm AS material_removal_rate_mm3min,
+    (cutting_force_N * cutting_speed_m_min / 60000.0e0) / nullif(motor_power_kW + 1e-6, 0.0e0) AS _eff
+  FROM clean
+),
+w AS (
+  SELECT *,
+    CASE WHEN _eff < 0.0e0 THEN 0.0e0 WHEN _eff > 1.2e0 THEN 1.2e0 ELSE _eff END AS mechanical_efficiency_ratio,
+    count(vibration_rms_ms2) OVER {frame(SNR_WINDOW)} AS _n5,
+    avg(vibration_rms_ms2) OVER {frame(SNR_WINDOW)} AS _m5,
+    stddev_samp(vibration_rms_ms2) OVER {frame(SNR_WINDOW)} AS _s5,
+    coalesce(spindle_temp_rise_C - lag(spindle_temp_rise_C) OVER {w}, 0.0e0) AS thermal_growth_rate,
+    coalesce(flank_wear_VB_mm - lag(flank_wear_VB_mm) OVER {w}, 0.0e0) AS wear_rate_VB_per_cycle,
+    coalesce(lag(flank_wear_VB_mm) OVER {w} - lag(flank_wear_VB_mm, 2) OVER {w}, 0.0e0) AS _prev_rate,
+    lag(cycle) OVER {w} IS NOT NULL AS _has_prev,
+    {", ".join(rolling)}
+  FROM b
+),
+s AS (
+  SELECT *,
+    CASE WHEN _n5 >= 2 AND _s5 > 0 AND _m5 <> 0 THEN 20.0e0 * log10(abs(_m5) / _s5) END AS _snr_raw,
+    CASE WHEN _has_prev THEN wear_rate_VB_per_cycle - _prev_rate ELSE 0.0e0 END AS wear_acceleration
+  FROM w
+)
+SELECT {", ".join(FEATURE_TABLE_COLUMNS).replace("vibration_snr_dB", "coalesce(first_value(_snr_raw IGNORE NULLS) OVER (PARTITION BY unit_id ORDER BY cycle ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0.0e0) AS vibration_snr_dB")}
+FROM s
+"""
+
+
+# Reference SQL (DuckDB) of the feature table over raw ``telemetry``.
+BUILD_FEATURE_TABLE_SQL = _feature_table_sql()

@@ -118,3 +118,66 @@ def degradation_onset(clean: DataFrame, health: DataFrame, degraded: float = 0.1
     )
 
 
+
+
+def _health_sql() -> str:
+    from wearline.operators.ingest import CLEAN_READINGS_SQL
+
+    norm = " + ".join(
+        f"{w!r}e0 * ((c.{s} - st.lo_{s}) / nullif(st.hi_{s} - st.lo_{s}, 0.0e0))" for s, w in HEALTH_WEIGHTS.items()
+    )
+    bounds = ", ".join(f"min({s}) AS lo_{s}, max({s}) AS hi_{s}" for s in HEALTH_WEIGHTS)
+    return f"""
+WITH clean AS ({CLEAN_READINGS_SQL}),
+st AS (SELECT unit_id, {bounds} FROM clean GROUP BY unit_id),
+h AS (
+  SELECT c.unit_id, c.cycle, c.reading_ts, c.flank_wear_VB_mm,
+    coalesce(c.flank_wear_VB_mm - lag(c.flank_wear_VB_mm) OVER (PARTITION BY c.unit_id ORDER BY c.cycle), 0.0e0)
+      AS wear_rate_VB_per_cycle,
+    100.0e0 * (1.0e0 - ({norm})) AS health_index
+  FROM clean c JOIN st USING (unit_id)
+),
+health AS (
+  SELECT *, CASE WHEN health_index IS NULL THEN NULL WHEN health_index > 70 THEN 'Healthy'
+    WHEN health_index >= 40 THEN 'Degraded' ELSE 'Critical' END AS health_band
+  FROM h
+)"""
+
+
+# Reference SQL (DuckDB) CTEs ``clean``, ``st``, ``h`` and ``health`` over raw ``telemetry``.
+HEALTH_READINGS_SQL = _health_sql()
+
+FLEET_HEALTH_INDEX_SQL = (
+    HEALTH_READINGS_SQL + " SELECT unit_id, cycle, wear_rate_VB_per_cycle, health_index, health_band FROM health"
+)
+
+HEALTH_BAND_TRANSITIONS_SQL = (
+    HEALTH_READINGS_SQL
+    + """,
+b AS (
+  SELECT unit_id, cycle, health_band,
+    lag(health_band) OVER (PARTITION BY unit_id ORDER BY cycle) AS prev
+  FROM health WHERE health_band IS NOT NULL
+),
+r AS (SELECT *, CASE health_band WHEN 'Critical' THEN 0 WHEN 'Degraded' THEN 1 ELSE 2 END AS rk,
+  CASE prev WHEN 'Critical' THEN 0 WHEN 'Degraded' THEN 1 WHEN 'Healthy' THEN 2 END AS prk FROM b)
+SELECT unit_id,
+  count(*) FILTER (WHERE prev IS NOT NULL AND prev <> health_band) AS changes,
+  count(*) FILTER (WHERE prev IS NOT NULL AND rk > prk) AS recoveries,
+  arg_max(health_band, cycle) AS final_band
+FROM r GROUP BY unit_id
+"""
+)
+
+DEGRADATION_ONSET_SQL = (
+    HEALTH_READINGS_SQL
+    + """
+SELECT c.unit_id,
+  min(c.cycle) FILTER (WHERE c.flank_wear_VB_mm >= 0.15e0) AS degraded_onset,
+  min(c.cycle) FILTER (WHERE c.flank_wear_VB_mm >= 0.30e0) AS critical_onset,
+  min(c.cycle) FILTER (WHERE hh.health_band = 'Critical') AS health_critical_onset,
+  max(c.cycle) AS last_cycle
+FROM clean c JOIN health hh USING (unit_id, cycle)
+GROUP BY c.unit_id
+"""
+)

@@ -110,3 +110,29 @@ def ingest_telemetry(raw: DataFrame) -> IngestResult:
 def clean_readings(raw: DataFrame) -> DataFrame:
     """The clean reading table of ``raw`` telemetry."""
     return ingest_telemetry(raw).clean
+
+
+def _clean_column_sql(name: str, type_name: str) -> str:
+    if type_name == "double":
+        nan_free = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END"
+        if name in SIGNAL_FLOORS:
+            lo = f"{SIGNAL_FLOORS[name]!r}e0"
+            return f"CASE WHEN isnan({name}) THEN NULL WHEN {name} < {lo} THEN {lo} ELSE {name} END AS {name}"
+        return f"{nan_free} AS {name}"
+    if name == "tool_state":
+        return (
+            "CASE lower(trim(tool_state)) WHEN 'critical' THEN 'Critical' WHEN 'degraded' THEN 'Degraded' "
+            "WHEN 'healthy' THEN 'Healthy' END AS tool_state"
+        )
+    return name
+
+
+# Reference SQL (DuckDB) of the clean reading table, as the body of a CTE over raw ``telemetry``.
+CLEAN_READINGS_SQL = (
+    "SELECT "
+    + ", ".join(_clean_column_sql(f.name, f.dataType.typeName()) for f in TELEMETRY.fields)
+    + " FROM (SELECT *, row_number() OVER (PARTITION BY unit_id, cycle ORDER BY ingest_ts DESC) AS _rn"
+    + " FROM telemetry WHERE unit_id IS NOT NULL AND cycle IS NOT NULL AND cycle >= 1) WHERE _rn = 1"
+)
+
+TELEMETRY_INGEST_SQL = f"WITH clean AS ({CLEAN_READINGS_SQL}) SELECT * FROM clean"

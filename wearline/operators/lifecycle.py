@@ -248,3 +248,151 @@ def setup_mismatch_report(clean: DataFrame, current_runs: DataFrame, rel_tol: fl
         )
     )
     return mismatched.unionByName(unregistered)
+
+
+# Reference SQL (DuckDB) over raw ``telemetry`` and ``tool_runs``.
+def _with(ctes: str) -> str:
+    from wearline.operators.ingest import CLEAN_READINGS_SQL
+    from wearline.operators.registry import CURRENT_RUNS_SQL
+
+    return f"WITH clean AS ({CLEAN_READINGS_SQL}), runs AS ({CURRENT_RUNS_SQL}){ctes}"
+
+
+_LIFE = ", last AS (SELECT unit_id, max(cycle) AS _last FROM clean GROUP BY unit_id)"
+
+RUL_LABEL_SQL = _with(_LIFE) + """
+SELECT c.unit_id, c.cycle, c.cycle / last._last AS life_fraction,
+  CASE WHEN lower(trim(r.end_reason)) = 'failure' THEN CAST(last._last - c.cycle AS INTEGER) END AS rul
+FROM clean c JOIN last USING (unit_id) LEFT JOIN runs r USING (unit_id)
+"""
+
+RUL_LABEL_AUDIT_SQL = _with(_LIFE + """,
+lab AS (
+  SELECT c.unit_id, c.cycle, c.RUL AS src,
+    CASE WHEN lower(trim(r.end_reason)) = 'failure' THEN last._last - c.cycle END AS der
+  FROM clean c JOIN last USING (unit_id) LEFT JOIN runs r USING (unit_id)
+)""") + """
+SELECT unit_id,
+  count(*) FILTER (WHERE src IS NOT NULL AND der IS NOT NULL) AS both,
+  count(*) FILTER (WHERE src IS NOT NULL AND der IS NOT NULL AND src <> der) AS differ,
+  count(*) FILTER (WHERE src IS NOT NULL AND der IS NULL) AS source_only,
+  count(*) FILTER (WHERE src IS NULL AND der IS NOT NULL) AS derived_only,
+  CAST(max(abs(src - der)) FILTER (WHERE src IS NOT NULL AND der IS NOT NULL) AS INTEGER) AS max_abs_diff
+FROM lab GROUP BY unit_id
+"""
+
+NOMINAL_WEAR_CURVE_SQL = _with(_LIFE) + """,
+p AS (SELECT c.unit_id, c.cycle, c.flank_wear_VB_mm, c.cycle / last._last AS life_fraction FROM clean c JOIN last USING (unit_id))
+SELECT unit_id, cycle, life_fraction,
+  0.05e0 * (1 - exp(-6.0e0 * life_fraction)) + 0.10e0 * life_fraction + 0.18e0 * pow(life_fraction, 8) AS expected_wear_mm,
+  flank_wear_VB_mm - (0.05e0 * (1 - exp(-6.0e0 * life_fraction)) + 0.10e0 * life_fraction
+    + 0.18e0 * pow(life_fraction, 8)) AS wear_residual_mm
+FROM p
+"""
+
+NOMINAL_SENSOR_RESPONSE_SQL = _with(_LIFE) + """,
+p AS (
+  SELECT c.*, c.cycle / last._last AS p, r.coolant_nominal_Lmin AS nom, c.flank_wear_VB_mm AS vb
+  FROM clean c JOIN last USING (unit_id) LEFT JOIN runs r USING (unit_id)
+),
+e AS (
+  SELECT *,
+    0.8e0 + 4.2e0 * vb + 0.9e0 * pow(p, 10) AS exp_vibration,
+    3.0e0 + 9.0e0 * CASE WHEN vb < 0 THEN NULL ELSE pow(vb, 1.6e0) END AS exp_kurtosis,
+    8.0e0 + 55.0e0 * vb + 6.0e0 * pow(p, 6) AS exp_temp_rise,
+    0.15e0 + 1.8e0 * CASE WHEN vb < 0 THEN NULL ELSE pow(vb, 1.3e0) END AS exp_acoustic,
+    nom * (1.0e0 - 0.05e0 * p) AS exp_coolant,
+    2200.0e0 * depth_of_cut_mm * feed_rate_mm_rev * (1.0e0 + 1.4e0 * vb) AS exp_force
+  FROM p
+),
+e2 AS (SELECT *, exp_force * cutting_speed_m_min / 60000.0e0 * (1.0e0 + 0.35e0 * vb) AS exp_power FROM e)
+SELECT unit_id, cycle, exp_vibration, exp_kurtosis, exp_temp_rise, exp_acoustic, exp_coolant, exp_force, exp_power,
+  vibration_rms_ms2 - exp_vibration AS res_vibration, spectral_kurtosis - exp_kurtosis AS res_kurtosis,
+  spindle_temp_rise_C - exp_temp_rise AS res_temp_rise, acoustic_emission_V - exp_acoustic AS res_acoustic,
+  coolant_flow_Lmin - exp_coolant AS res_coolant, cutting_force_N - exp_force AS res_force,
+  motor_power_kW - exp_power AS res_power
+FROM e2
+"""
+
+_WEAR_STATE = (
+    "CASE WHEN flank_wear_VB_mm IS NULL THEN NULL WHEN flank_wear_VB_mm < 0.15e0 THEN 'Healthy' "
+    "WHEN flank_wear_VB_mm < 0.30e0 THEN 'Degraded' ELSE 'Critical' END"
+)
+
+WEAR_STATE_LABEL_SQL = _with("") + f"""
+SELECT unit_id, cycle, {_WEAR_STATE} AS wear_state, ({_WEAR_STATE}) = tool_state AS agrees FROM clean
+"""
+
+STATE_LABEL_CODES_SQL = _with("") + """
+SELECT tool_state AS state, CAST(row_number() OVER (ORDER BY tool_state) - 1 AS INTEGER) AS code, count(*) AS rows
+FROM clean WHERE tool_state IS NOT NULL GROUP BY tool_state
+"""
+
+UNIT_TRAJECTORY_SQL = _with("") + """
+SELECT unit_id, cycle, reading_ts, vibration_rms_ms2, spectral_kurtosis, spindle_temp_rise_C, acoustic_emission_V,
+  flank_wear_VB_mm, RUL, tool_state
+FROM clean WHERE unit_id = (SELECT min(unit_id) FROM clean) ORDER BY cycle
+"""
+
+UNIT_LIFE_SUMMARY_SQL = _with("") + """
+SELECT c.unit_id, count(*) AS readings, min(c.cycle) AS first_cycle, max(c.cycle) AS last_cycle,
+  max(c.cycle) - min(c.cycle) + 1 - count(*) AS missing_cycles, min(c.reading_ts) AS first_ts,
+  max(c.reading_ts) AS last_ts, max(c.flank_wear_VB_mm) AS max_wear, max(c.vibration_rms_ms2) AS max_vibration,
+  any_value(r.machine_code) AS machine_code,
+  any_value(CASE WHEN NOT r.is_open THEN r.end_reason END) AS end_reason
+FROM clean c LEFT JOIN runs r USING (unit_id) GROUP BY c.unit_id
+"""
+
+_PLAN = """,
+plan AS (
+  SELECT unit_id, material,
+    CASE WHEN v > 0 AND feed_rate_mm_rev > 0 AND depth_of_cut_mm > 0 THEN
+      pow(380.0e0 / (v * pow(feed_rate_mm_rev, 0.15e0) * pow(depth_of_cut_mm, 0.10e0)), 1.0e0 / 0.28e0) END AS life
+  FROM (SELECT *, pi() * tool_diameter_mm * rpm / 1000.0e0 AS v FROM runs WHERE lower(trim(end_reason)) = 'failure')
+),
+tl AS (
+  SELECT l.unit_id, l._last AS observed_cycles,
+    CAST(floor(CASE WHEN p.life / 3.2e0 < 90 THEN 90.0e0 WHEN p.life / 3.2e0 > 260 THEN 260.0e0
+      ELSE p.life / 3.2e0 END) AS INTEGER) AS planned_cycles,
+    p.material
+  FROM last l JOIN plan p USING (unit_id)
+)"""
+
+TOOL_LIFE_VS_TAYLOR_SQL = _with(_LIFE + _PLAN) + """
+SELECT unit_id, observed_cycles, planned_cycles, observed_cycles / planned_cycles AS life_ratio FROM tl
+"""
+
+TOOL_LIFE_BY_MATERIAL_SQL = _with(_LIFE + _PLAN) + """
+SELECT material, count(*) AS runs, avg(observed_cycles) AS mean_observed, min(observed_cycles) AS min_observed,
+  max(observed_cycles) AS max_observed, avg(observed_cycles / planned_cycles) AS mean_ratio
+FROM tl GROUP BY material
+"""
+
+LINE_FAILURE_COUNTS_SQL = _with("") + """
+SELECT line_id, CAST(date_trunc('month', ended_at) AS DATE) AS month,
+  count(*) FILTER (WHERE lower(trim(end_reason)) = 'failure') AS failures,
+  count(*) FILTER (WHERE lower(trim(end_reason)) = 'planned_swap') AS planned_swaps,
+  count(*) FILTER (WHERE lower(trim(end_reason)) = 'failure') / nullif(count(*) FILTER (
+    WHERE lower(trim(end_reason)) IN ('failure', 'planned_swap')), 0) AS failure_share
+FROM runs WHERE ended_at IS NOT NULL GROUP BY ALL
+"""
+
+SETUP_MISMATCH_REPORT_SQL = _with("") + """,
+t AS (
+  SELECT unit_id, 'rpm' AS setting, rpm AS v FROM clean
+  UNION ALL SELECT unit_id, 'feed_rate_mm_rev', feed_rate_mm_rev FROM clean
+  UNION ALL SELECT unit_id, 'depth_of_cut_mm', depth_of_cut_mm FROM clean
+),
+g AS (SELECT unit_id, setting, v, count(*) AS readings FROM t GROUP BY ALL),
+reg AS (
+  SELECT unit_id, 'rpm' AS setting, rpm AS rv FROM runs
+  UNION ALL SELECT unit_id, 'feed_rate_mm_rev', feed_rate_mm_rev FROM runs
+  UNION ALL SELECT unit_id, 'depth_of_cut_mm', depth_of_cut_mm FROM runs
+)
+SELECT g.unit_id, g.setting, g.v AS telemetry_value, reg.rv AS registry_value, g.readings
+FROM g JOIN reg USING (unit_id, setting)
+WHERE abs(g.v - reg.rv) > 1e-9 * greatest(1.0e0, abs(reg.rv))
+UNION ALL
+SELECT unit_id, 'unregistered', NULL::DOUBLE, NULL::DOUBLE, count(*) FROM clean
+WHERE unit_id NOT IN (SELECT unit_id FROM runs) GROUP BY unit_id
+"""

@@ -149,3 +149,57 @@ def oee_bridge(report: DataFrame) -> DataFrame:
     return report.select("scenario_id", F.inline(rows)).withColumn(
         "delta_pct", F.round(F.col("cbm_pct") - F.col("tbm_pct"), 2)
     )
+
+
+def _oee_sql() -> str:
+    d = {k: f"coalesce({k}, {v!r}e0)" for k, v in SCENARIO_DEFAULTS.items()}
+    return f"""
+WITH s AS (SELECT scenario_id, {", ".join(f"{e} AS {k}" for k, e in d.items())} FROM plant_scenarios),
+a AS (
+  SELECT *, shift_hours_per_day * shifts_per_day * 60 * days_per_month AS minutes,
+    current_unplanned_failures_per_month_TBM * avg_unplanned_stoppage_hours_TBM AS h_tbm,
+    residual_failures_per_month_CBM * avg_unplanned_stoppage_hours_CBM
+      + (current_unplanned_failures_per_month_TBM - residual_failures_per_month_CBM) * planned_swap_hours AS h_cbm,
+    baseline_scrap_parts_per_month AS scrap_tbm,
+    baseline_scrap_parts_per_month * (1 - scrap_rate_reduction_pct) AS scrap_cbm
+  FROM s
+),
+b AS (
+  SELECT *, minutes * 60 / nullif(planned_cycle_time_sec, 0) AS parts,
+    1 - h_tbm * 60 / nullif(minutes, 0) AS av_tbm, 1 - h_cbm * 60 / nullif(minutes, 0) AS av_cbm
+  FROM a
+),
+c AS (
+  SELECT *, 1 - scrap_tbm / nullif(parts, 0) AS q_tbm, 1 - scrap_cbm / nullif(parts, 0) AS q_cbm FROM b
+),
+e AS (
+  SELECT *, av_tbm * performance_TBM * q_tbm AS oee_tbm, av_cbm * performance_CBM * q_cbm AS oee_cbm,
+    (h_tbm - h_cbm) * unplanned_downtime_cost_per_hour_INR AS dsav, (scrap_tbm - scrap_cbm) * scrap_cost_per_part_INR AS ssav
+  FROM c
+)
+SELECT scenario_id, round(oee_tbm * 100, 2) AS oee_tbm_pct, round(oee_cbm * 100, 2) AS oee_cbm_pct,
+  round((oee_cbm - oee_tbm) * 100, 2) AS oee_uplift_pct_points,
+  round(av_tbm * 100, 2) AS availability_tbm_pct, round(av_cbm * 100, 2) AS availability_cbm_pct,
+  round(q_tbm * 100, 2) AS quality_tbm_pct, round(q_cbm * 100, 2) AS quality_cbm_pct,
+  round(performance_TBM * 100, 2) AS performance_tbm_pct, round(performance_CBM * 100, 2) AS performance_cbm_pct,
+  round(h_tbm - h_cbm, 2) AS downtime_hours_avoided_per_month, round(dsav, 0) AS monthly_downtime_savings_inr,
+  round(ssav, 0) AS monthly_scrap_savings_inr, round(dsav + ssav, 0) AS total_monthly_savings_inr,
+  round(12 * (dsav + ssav), 0) AS annual_savings_inr
+FROM e"""
+
+
+# Reference SQL (DuckDB) over raw ``plant_scenarios``.
+OEE_IMPACT_REPORT_SQL = _oee_sql()
+
+OEE_BRIDGE_SQL = f"""
+WITH r AS ({OEE_IMPACT_REPORT_SQL}),
+b AS (
+  SELECT scenario_id, 1 AS position, 'Availability' AS component, availability_tbm_pct AS tbm_pct,
+    availability_cbm_pct AS cbm_pct FROM r
+  UNION ALL SELECT scenario_id, 2, 'Performance', performance_tbm_pct, performance_cbm_pct FROM r
+  UNION ALL SELECT scenario_id, 3, 'Quality', quality_tbm_pct, quality_cbm_pct FROM r
+  UNION ALL SELECT scenario_id, 4, 'OEE', oee_tbm_pct, oee_cbm_pct FROM r
+)
+SELECT scenario_id, CAST(position AS INTEGER) AS position, component, tbm_pct, cbm_pct,
+  round(cbm_pct - tbm_pct, 2) AS delta_pct FROM b
+"""

@@ -98,3 +98,23 @@ OBSERVED = {
     "force": "cutting_force_N",
     "power": "motor_power_kW",
 }
+
+
+def _runs_sql(select: str) -> str:
+    from wearline.operators.registry import CURRENT_RUNS_SQL
+
+    return f"""
+WITH runs AS ({CURRENT_RUNS_SQL}),
+v AS (SELECT unit_id, feed_rate_mm_rev AS f, depth_of_cut_mm AS d, pi() * tool_diameter_mm * rpm / 1000.0e0 AS v FROM runs),
+t AS (SELECT *, CASE WHEN v > 0 AND f > 0 AND d > 0 THEN
+  pow(380.0e0 / (v * pow(f, 0.15e0) * pow(d, 0.10e0)), 1.0e0 / 0.28e0) END AS tool_life_min FROM v)
+SELECT {select} FROM t"""
+
+
+# Reference SQL (DuckDB) over raw ``tool_runs``.
+CUTTING_SPEED_SQL = _runs_sql("unit_id, v AS cutting_speed_m_min")
+TAYLOR_TOOL_LIFE_SQL = _runs_sql("unit_id, v AS cutting_speed_m_min, tool_life_min")
+PLANNED_LIFE_CYCLES_SQL = _runs_sql(
+    "unit_id, tool_life_min, CAST(floor(CASE WHEN tool_life_min / 3.2e0 < 90 THEN 90.0e0 "
+    "WHEN tool_life_min / 3.2e0 > 260 THEN 260.0e0 ELSE tool_life_min / 3.2e0 END) AS INTEGER) AS planned_cycles"
+)

@@ -161,3 +161,67 @@ __all__ = [
     "approx_active_units_per_day",
     "quantile_label",
 ]
+
+
+def _clean_with(ctes: str = "") -> str:
+    from wearline.operators.ingest import CLEAN_READINGS_SQL
+
+    return f"WITH clean AS ({CLEAN_READINGS_SQL}){ctes}"
+
+
+def _profile_sql() -> str:
+    stats = {
+        "count": "CAST(count({c}) AS DOUBLE)",
+        "mean": "avg({c})",
+        "std": "stddev_samp({c})",
+        "min": "CAST(min({c}) AS DOUBLE)",
+        "25%": "quantile_cont({c}, 0.25)",
+        "50%": "quantile_cont({c}, 0.5)",
+        "75%": "quantile_cont({c}, 0.75)",
+        "max": "CAST(max({c}) AS DOUBLE)",
+    }
+    cols = PROFILE_COLUMNS
+    parts = [
+        f"SELECT '{s}' AS statistic, " + ", ".join(f"{e.format(c=c)} AS {c}" for c in cols) + " FROM clean"
+        for s, e in stats.items()
+    ]
+    parts.append(
+        "SELECT 'state:' || coalesce(tool_state, 'null'), "
+        + ", ".join("CAST(count(*) AS DOUBLE)" for _ in cols)
+        + " FROM clean GROUP BY tool_state"
+    )
+    body = " UNION ALL ".join(parts)
+    return _clean_with() + f"""
+SELECT s.*, (SELECT count(*) FROM clean) AS rows, (SELECT count(DISTINCT unit_id) FROM clean) AS units
+FROM ({body}) s"""
+
+
+# Reference SQL (DuckDB) over raw ``telemetry``.
+FLEET_DATA_PROFILE_SQL = _profile_sql()
+
+
+def _quality_sql() -> str:
+    parts = []
+    for c in QUALITY_COLUMNS:
+        lo = f"{SIGNAL_FLOORS.get(c, 0.0)!r}e0"
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+            f"count(*) FILTER (WHERE isnan({c})) AS nans, "
+            f"count(*) FILTER (WHERE NOT isnan({c}) AND {c} < {lo}) AS below_floor FROM telemetry"
+        )
+    return f"""
+WITH k AS (SELECT unit_id, cycle, count(*) AS n, count(DISTINCT ingest_ts) AS versions FROM telemetry GROUP BY ALL)
+SELECT q.*, (SELECT sum(n) - sum(versions) FROM k) AS repeated_rows,
+  (SELECT count(*) FILTER (WHERE versions > 1) FROM k) AS corrected_keys
+FROM ({" UNION ALL ".join(parts)}) q"""
+
+
+SENSOR_QUALITY_REPORT_SQL = _quality_sql()
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (unit_id, cycle, ingest_ts) * FROM telemetry),
+x AS (SELECT *, (epoch_us(ingest_ts) - epoch_us(reading_ts)) / 1e6 AS delay FROM d)
+SELECT CAST(reading_ts AS DATE) AS day, count(*) AS rows, count(*) FILTER (WHERE delay > 3600) AS late_rows,
+  max(delay) AS max_delay_s, count(*) FILTER (WHERE CAST(ingest_ts AS DATE) > CAST(reading_ts AS DATE)) AS after_day_rows
+FROM x GROUP BY ALL
+"""

@@ -122,3 +122,40 @@ def quarantined_records(feed: DataFrame) -> DataFrame:
     """The distinct records that break at least one rule, with the list of rules."""
     v = validate_tool_runs(feed).groupBy("unit_id", "updated_at").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     return conform_runs(feed).dropDuplicates(["unit_id", "updated_at"]).join(v, ["unit_id", "updated_at"], "inner")
+
+
+# Reference SQL (DuckDB) of the current run table, as the body of a CTE over raw ``tool_runs``.
+CURRENT_RUNS_SQL = (
+    "SELECT unit_id, machine_code, line_id, lower(trim(regexp_replace(material, '\\s+', ' ', 'g'))) AS material, "
+    "tool_diameter_mm, rpm, feed_rate_mm_rev, depth_of_cut_mm, coolant_nominal_Lmin, started_at, ended_at, "
+    "end_reason, updated_at, notes, ended_at IS NULL AS is_open "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY updated_at DESC) AS _rn FROM tool_runs) "
+    "WHERE _rn = 1"
+)
+
+TOOL_RUNS_MERGE_SQL = f"WITH runs AS ({CURRENT_RUNS_SQL}) SELECT * FROM runs"
+
+RUN_HISTORY_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT ON (unit_id, updated_at) unit_id, updated_at, ended_at, end_reason FROM tool_runs)
+SELECT unit_id,
+       CAST(row_number() OVER (PARTITION BY unit_id ORDER BY updated_at) AS INTEGER) AS version,
+       updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY unit_id ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY unit_id ORDER BY updated_at) IS NULL AS is_current,
+       ended_at, end_reason
+FROM v
+"""
+
+TOOL_RUNS_VALIDATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (unit_id, updated_at) * FROM tool_runs),
+checks AS (
+  SELECT unit_id, updated_at, 'ended_before_start' AS rule, ended_at < started_at AS broken FROM r
+  UNION ALL SELECT unit_id, updated_at, 'reason_without_end', (ended_at IS NULL) <> (end_reason IS NULL) FROM r
+  UNION ALL SELECT unit_id, updated_at, 'unknown_reason',
+    end_reason IS NOT NULL AND lower(trim(end_reason)) NOT IN ('failure', 'planned_swap') FROM r
+  UNION ALL SELECT unit_id, updated_at, 'bad_setting',
+    tool_diameter_mm <= 0 OR rpm <= 0 OR feed_rate_mm_rev <= 0 OR depth_of_cut_mm <= 0 FROM r
+  UNION ALL SELECT unit_id, updated_at, 'update_before_start', updated_at < started_at FROM r
+)
+SELECT unit_id, updated_at, rule FROM checks WHERE broken
+"""

@@ -56,3 +56,35 @@ def machine_health_summary(status: DataFrame, current_runs: DataFrame) -> DataFr
         F.count_if(is_open & (F.col("health_band") == "Critical")).alias("open_critical"),
         F.avg(F.when(is_open, F.col("health_index"))).alias("mean_open_health"),
     ).select("machine_code", "line_id", "runs", "open_runs", "open_critical", "mean_open_health")
+
+
+def _status_sql() -> str:
+    from wearline.operators.health import HEALTH_READINGS_SQL
+    from wearline.operators.registry import CURRENT_RUNS_SQL
+
+    return HEALTH_READINGS_SQL + f""",
+runs AS ({CURRENT_RUNS_SQL}),
+lastrow AS (SELECT * FROM health QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY cycle DESC) = 1),
+lastfc AS (
+  SELECT unit_id, predicted_rul, model_version FROM rul_forecasts
+  QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY issued_at DESC, forecast_id DESC) = 1
+),
+status AS (
+  SELECT l.unit_id, l.cycle AS last_cycle, l.reading_ts, l.health_index, l.health_band,
+    CASE WHEN l.flank_wear_VB_mm IS NULL THEN NULL WHEN l.flank_wear_VB_mm < 0.15e0 THEN 'Healthy'
+      WHEN l.flank_wear_VB_mm < 0.30e0 THEN 'Degraded' ELSE 'Critical' END AS wear_state,
+    f.predicted_rul AS forecast_rul, f.model_version AS forecast_model_version, r.is_open
+  FROM lastrow l LEFT JOIN lastfc f USING (unit_id) LEFT JOIN runs r USING (unit_id)
+)"""
+
+
+# Reference SQL (DuckDB) over raw ``telemetry``, ``tool_runs`` and ``rul_forecasts``.
+LATEST_UNIT_STATUS_SQL = _status_sql() + " SELECT * FROM status"
+
+MACHINE_HEALTH_SUMMARY_SQL = _status_sql() + """
+SELECT r.machine_code, arg_max(r.line_id, (r.started_at, r.unit_id)) AS line_id, count(*) AS runs,
+  count(*) FILTER (WHERE r.is_open) AS open_runs,
+  count(*) FILTER (WHERE r.is_open AND s.health_band = 'Critical') AS open_critical,
+  avg(s.health_index) FILTER (WHERE r.is_open) AS mean_open_health
+FROM runs r LEFT JOIN status s USING (unit_id) GROUP BY r.machine_code
+"""
