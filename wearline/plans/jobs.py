@@ -242,3 +242,55 @@ def oee_bridge_job(spark, data_dir):
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["clean", "current_runs", "features", "F"]
+
+
+# --- exported tree ensembles ----------------------------------------------------
+
+
+def _ensembles(spark, data_dir):
+    from wearline.operators.ensemble import load_ensembles
+
+    return load_ensembles(read_table(spark, data_dir, "model_trees"))
+
+
+def ensemble_predict_job(spark, data_dir):
+    from wearline.operators.ensemble import ensemble_predict
+
+    return ensemble_predict(features(spark, data_dir), _ensembles(spark, data_dir))
+
+
+def _shap_arrays(spark, data_dir, reuse: bool = False):
+    from wearline.operators.ensemble import shap_arrays
+
+    from wearline.session import checkpoint_dir
+
+    arrays = shap_arrays(features(spark, data_dir), _ensembles(spark, data_dir))
+    if reuse:
+        checkpoint_dir(spark)
+        arrays = arrays.checkpoint()
+    return arrays
+
+
+def ensemble_shap_values_job(spark, data_dir):
+    from wearline.operators.ensemble import ensemble_shap_values
+
+    return ensemble_shap_values(features(spark, data_dir), _ensembles(spark, data_dir))
+
+
+def ensemble_shap_importance_job(spark, data_dir):
+    from wearline.operators.ensemble import shap_importance
+
+    return shap_importance(_shap_arrays(spark, data_dir))
+
+
+def ensemble_top_drivers_job(spark, data_dir):
+    from wearline.operators.ensemble import shap_importance, top_drivers
+
+    return top_drivers(shap_importance(_shap_arrays(spark, data_dir)))
+
+
+def ensemble_shap_summary_job(spark, data_dir):
+    from wearline.operators.ensemble import explode_shap, shap_importance, shap_summary
+
+    arrays = _shap_arrays(spark, data_dir, reuse=True)
+    return shap_summary(explode_shap(arrays), shap_importance(arrays))
