@@ -7,6 +7,9 @@ rows per group, and a small table of per-partition offsets turns local
 positions into global ranks. Only the few rows at the wanted ranks leave the
 ranking step. The offsets table has one row per (partition, group), so its size
 is bounded by the partition count times the number of groups.
+
+The same ranking gives exact, seeded selections (a fixed number of test runs)
+without an unpartitioned window.
 """
 
 from __future__ import annotations
@@ -37,24 +40,21 @@ def _local_ranks(group_cols: list[str]):
     return rank
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    partitions: int | None = None,
+def global_ranks(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None = None
 ) -> DataFrame:
-    """Quantiles by linear interpolation between order statistics, per group.
+    """``df`` with ``_rank``: the 0-based position of each row within its group in ``order_cols`` order.
 
-    Returns (group..., q, value) for every group with a non-null value. Group
-    columns must be non-null.
+    Exact and distributed: one range-partitioned sort, a per-partition count
+    table and local positions; no group is ever gathered into one task.
+    ``order_cols`` should make rows unique within a group for a deterministic
+    result. Group columns must be non-null.
     """
     spark = df.sparkSession
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    long = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     ordered = (
-        long.repartitionByRange(nparts, *group_cols, "_v")
-        .sortWithinPartitions(*group_cols, "_v")
+        df.repartitionByRange(nparts, *group_cols, *order_cols)
+        .sortWithinPartitions(*group_cols, *order_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
     counts = ordered.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_c"))
@@ -64,12 +64,32 @@ def exact_quantiles(
             "_off": F.coalesce(F.sum("_c").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
             "_n": F.sum("_c").over(Window.partitionBy(*group_cols)),
         }
-    )
+    ).drop("_c")
     schema = T.StructType(ordered.schema.fields + [T.StructField("_lr", T.LongType())])
-    ranked = ordered.mapInPandas(_local_ranks(group_cols), schema=schema)
+    local = ordered.mapInPandas(_local_ranks(group_cols), schema=schema)
+    return (
+        local.join(F.broadcast(offsets), ["_pid", *group_cols])
+        .withColumn("_rank", F.col("_off") + F.col("_lr"))
+        .drop("_pid", "_lr", "_off")
+    )
 
-    targets = offsets.select(*group_cols, "_n").distinct()
-    targets = targets.select(
+
+def exact_quantiles(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    probs: list[float],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Quantiles by linear interpolation between order statistics, per group.
+
+    Returns (group..., q, value) for every group with a non-null value. Group
+    columns must be non-null.
+    """
+    long = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = global_ranks(long, group_cols, ["_v"], partitions)
+    sizes = ranked.select(*group_cols, "_n").distinct()
+    targets = sizes.select(
         *group_cols,
         "_n",
         F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"),
@@ -78,13 +98,7 @@ def exact_quantiles(
         "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
     )
     wanted = targets.select(*group_cols, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-
-    at_rank = (
-        ranked.join(F.broadcast(offsets.select("_pid", *group_cols, "_off")), ["_pid", *group_cols])
-        .withColumn("_rank", F.col("_off") + F.col("_lr"))
-        .join(F.broadcast(wanted), [*group_cols, "_rank"], "left_semi")
-        .select(*group_cols, "_rank", "_v")
-    )
+    at_rank = ranked.join(F.broadcast(wanted), [*group_cols, "_rank"], "left_semi").select(*group_cols, "_rank", "_v")
     lo = at_rank.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
     hi = at_rank.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
     out = targets.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])

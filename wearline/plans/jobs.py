@@ -294,3 +294,102 @@ def ensemble_shap_summary_job(spark, data_dir):
 
     arrays = _shap_arrays(spark, data_dir, reuse=True)
     return shap_summary(explode_shap(arrays), shap_importance(arrays))
+
+
+# --- splits, design matrix and trained models ---------------------------------------
+
+
+def _labelled(spark, data_dir):
+    return features(spark, data_dir).filter(F.col("RUL").isNotNull())
+
+
+def group_holdout_split_job(spark, data_dir):
+    from wearline.operators.splits import group_holdout_split
+
+    return group_holdout_split(_labelled(spark, data_dir))
+
+
+def group_kfold_job(spark, data_dir):
+    from wearline.operators.splits import group_holdout_split, group_kfold
+
+    return group_kfold(group_holdout_split(_labelled(spark, data_dir)))
+
+
+def feature_matrix_job(spark, data_dir):
+    from wearline.operators.splits import feature_matrix
+
+    return feature_matrix(features(spark, data_dir))
+
+
+def bounded_sample_job(spark, data_dir):
+    from wearline.operators.splits import bounded_sample, group_holdout_split
+
+    feats = features(spark, data_dir)
+    test = group_holdout_split(feats.filter(F.col("RUL").isNotNull())).filter(F.col("split") == "test")
+    return bounded_sample(feats.join(test.select("unit_id"), "unit_id", "left_semi"))
+
+
+_TRAINED: dict = {}
+
+
+def model_folder(spark, data_dir) -> str:
+    """Folder of the models fitted on one input: under the checkpoint folder, named by the input
+    files and the training configuration, so new data or a changed search never loads stale models."""
+    import hashlib
+
+    from wearline.plans import training
+    from wearline.session import checkpoint_dir
+
+    files = sorted(read_table(spark, data_dir, "telemetry").inputFiles())
+    config = repr((training.QUICK_RUL_GRID, training.QUICK_STATE_GRID, training.QUICK_CANDIDATES, training.SEED, 2))
+    digest = hashlib.sha1("\n".join([data_dir, *files, config]).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/wearline-models/{digest}"
+
+
+def _model_session(spark, data_dir):
+    """The persisted feature table and the models fitted on it (loaded, or fitted and saved)."""
+    from pyspark import StorageLevel
+
+    from wearline.plans.training import fit_or_load
+
+    key = (id(spark.sparkContext), data_dir)
+    if key not in _TRAINED:
+        feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        _TRAINED[key] = (feats, fit_or_load(spark, feats, model_folder(spark, data_dir)))
+    return _TRAINED[key]
+
+
+def trained_models(spark, data_dir):
+    """Models fitted on the folder's data: loaded from the model folder, or fitted and saved there."""
+    return _model_session(spark, data_dir)[1]
+
+
+def rul_model_training_job(spark, data_dir):
+    return trained_models(spark, data_dir).rul_holdout
+
+
+def state_model_training_job(spark, data_dir):
+    return trained_models(spark, data_dir).state_holdout
+
+
+def sampled_shap_importance_job(spark, data_dir):
+    from wearline.plans.training import sampled_importance
+
+    feats, models = _model_session(spark, data_dir)
+    return sampled_importance(spark, feats, models)
+
+
+def batch_predict_rul_job(spark, data_dir):
+    from wearline.plans.training import batch_predict
+
+    feats, models = _model_session(spark, data_dir)
+    return batch_predict(feats, models)
+
+
+def model_summary_report_job(spark, data_dir):
+    from wearline.plans.reports import model_summary_report
+    from wearline.plans.training import sampled_importance
+
+    feats, models = _model_session(spark, data_dir)
+    importance = sampled_importance(spark, feats, models)
+    return model_summary_report(spark, models, importance)
