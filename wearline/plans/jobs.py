@@ -393,3 +393,39 @@ def model_summary_report_job(spark, data_dir):
     feats, models = _model_session(spark, data_dir)
     importance = sampled_importance(spark, feats, models)
     return model_summary_report(spark, models, importance)
+
+
+# --- CSV ----------------------------------------------------------------------------
+
+EXPORT_COLUMNS = [
+    "unit_id", "cycle", "vibration_rms_ms2", "flank_wear_VB_mm", "RUL", "tool_state", "vibration_snr_dB",
+    "temp_roll_mean_15",
+]
+
+
+def export_features_csv(spark, data_dir, target: str) -> DataFrame:
+    """Write the feature table as headered CSV at ``target`` and read it back with the declared schema."""
+    from wearline.schemas import FEATURE_TABLE_COLUMNS
+    from wearline.sources.csv import read_csv, write_csv
+
+    feats = features(spark, data_dir)
+    write_csv(feats.select(*FEATURE_TABLE_COLUMNS), target)
+    return read_csv(spark, target, schema=feats.select(*FEATURE_TABLE_COLUMNS).schema).table
+
+
+def csv_export_features_job(spark, data_dir):
+    from wearline.session import work_dir
+
+    return export_features_csv(spark, data_dir, work_dir(spark, "features-csv") + "/features").select(
+        *EXPORT_COLUMNS
+    )
+
+
+def _export_sql() -> str:
+    from wearline.operators.features import BUILD_FEATURE_TABLE_SQL
+
+    return f"SELECT {', '.join(EXPORT_COLUMNS)} FROM ({BUILD_FEATURE_TABLE_SQL})"
+
+
+# Reference SQL (DuckDB) of the exported-and-read-back feature columns.
+CSV_EXPORT_FEATURES_SQL = _export_sql()
