@@ -56,12 +56,11 @@ def fleet_data_profile(clean: DataFrame, columns: list[str] | None = None) -> Da
             *[F.col("_n").alias(c) for c in cols],
         )
     )
-    rows = clean.select(F.count(F.lit(1))).scalar()
-    units = clean.select(F.count_distinct("unit_id")).scalar()
+    totals = clean.select(F.struct(F.count(F.lit(1)).alias("rows"), F.count_distinct("unit_id").alias("units"))).scalar()
     return (
         stat_rows.unionByName(quart_rows.select("statistic", *cols))
         .unionByName(state_rows)
-        .withColumns({"rows": rows, "units": units})
+        .withColumns({"rows": totals["rows"], "units": totals["units"]})
     )
 
 
