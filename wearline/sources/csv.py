@@ -27,6 +27,19 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 CORRUPT = "_corrupt_record"
+# Quoted empty fields are read as this marker and turned back into "" (an unquoted empty field is null).
+EMPTY_MARK = "\u0000empty\u0000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) and f.name != CORRUPT
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
@@ -57,17 +70,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     With a schema, a row whose fields do not parse as the declared types goes to
     the quarantine (with its raw text) instead of the table.
     """
-    reader = spark.read
+    reader = spark.read.option("emptyValue", EMPTY_MARK)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     if infer or schema is None:
-        table = reader.option("inferSchema", "true").csv(path)
+        table = _restore_empty(reader.option("inferSchema", "true").csv(path))
         return CsvScan(table=table, quarantine=table.limit(0))
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     # One parse feeds both outputs; Spark also requires the parsed rows to be
     # materialised before the corrupt-record column can be queried on its own.
     raw = reader.schema(with_corrupt).option("columnNameOfCorruptRecord", CORRUPT).csv(path)
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    table = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    table = _restore_empty(raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT))
     quarantine = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
     return CsvScan(table=table, quarantine=quarantine)
