@@ -33,6 +33,19 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_telemetry(raw_telemetry(spark, data_dir)).clean
 
 
+def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings written once to the shared checkpoint folder.
+
+    For jobs that read the clean readings in several branches (windows, per-run
+    aggregates joined back, segment statistics): each branch prunes different
+    columns, so Spark would otherwise deduplicate the raw feed once per branch.
+    """
+    from wearline.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    return clean(spark, data_dir).checkpoint()
+
+
 def current_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tool_runs_current(read_table(spark, data_dir, "tool_runs"))
 
@@ -42,7 +55,7 @@ def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_feature_table(clean(spark, data_dir))
+    return build_feature_table(shared_clean(spark, data_dir))
 
 
 # --- ingest, registry ---------------------------------------------------------
@@ -72,15 +85,15 @@ def build_feature_table_job(spark, data_dir):
 
 
 def fleet_health_index_job(spark, data_dir):
-    return fleet_health_index(clean(spark, data_dir))
+    return fleet_health_index(shared_clean(spark, data_dir))
 
 
 def health_band_transitions_job(spark, data_dir):
-    return band_transitions(fleet_health_index(clean(spark, data_dir)))
+    return band_transitions(fleet_health_index(shared_clean(spark, data_dir)))
 
 
 def degradation_onset_job(spark, data_dir):
-    c = clean(spark, data_dir)
+    c = shared_clean(spark, data_dir)
     return degradation_onset(c, fleet_health_index(c))
 
 
@@ -153,13 +166,13 @@ def setup_mismatch_report_job(spark, data_dir):
 
 
 def latest_unit_status_job(spark, data_dir):
-    health = health_readings(clean(spark, data_dir))
+    health = health_readings(shared_clean(spark, data_dir))
     return latest_unit_status(health, forecasts(spark, data_dir), current_runs(spark, data_dir))
 
 
 def machine_health_summary_job(spark, data_dir):
     runs = current_runs(spark, data_dir)
-    status = latest_unit_status(health_readings(clean(spark, data_dir)), forecasts(spark, data_dir), runs)
+    status = latest_unit_status(health_readings(shared_clean(spark, data_dir)), forecasts(spark, data_dir), runs)
     return machine_health_summary(status, runs)
 
 
