@@ -76,8 +76,9 @@ def run_history(feed: DataFrame) -> DataFrame:
 def merge_run_history(history: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Merge new record versions into a history table, closing the previous intervals.
 
-    Runs without new versions keep their rows unchanged; only touched runs are
-    renumbered. Applying the same batch twice changes nothing.
+    The stored versions and the new ones are unioned, repeats dropped and each
+    run renumbered; a run has a handful of versions, so this is one shuffle of
+    a small table. Applying the same batch twice changes nothing.
     """
     new = (
         conform_runs(changes)
@@ -86,11 +87,8 @@ def merge_run_history(history: DataFrame | None, changes: DataFrame) -> DataFram
     )
     if history is None:
         return _history_of(new)
-    touched = new.select("unit_id").distinct()
-    untouched = history.join(touched, "unit_id", "left_anti")
-    old = history.join(touched, "unit_id", "left_semi").select("unit_id", "valid_from", "ended_at", "end_reason")
-    merged = old.unionByName(new).dropDuplicates(["unit_id", "valid_from"])
-    return untouched.select(*HISTORY_COLUMNS).unionByName(_history_of(merged))
+    old = history.select("unit_id", "valid_from", "ended_at", "end_reason")
+    return _history_of(old.unionByName(new).dropDuplicates(["unit_id", "valid_from"]))
 
 
 def registry_rules() -> dict:

@@ -58,34 +58,66 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(shared_clean(spark, data_dir))
 
 
+def publish(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as a table in a new run folder under the checkpoint folder and return the written table."""
+    from wearline.session import work_dir
+
+    path = f"{work_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").format(fmt).save(path)
+    return spark.read.schema(df.schema).format(fmt).load(path)
+
+
+def publish_json(spark: SparkSession, records: list[dict], name: str) -> None:
+    """Write a few small records (run counts, reports) as JSON in a new run folder."""
+    from wearline.session import work_dir
+
+    spark.createDataFrame(records).coalesce(1).write.mode("overwrite").json(f"{work_dir(spark, name)}/{name}")
+
+
 # --- ingest, registry ---------------------------------------------------------
 
 
 def telemetry_ingest_job(spark, data_dir):
-    return clean(spark, data_dir)
+    """Publish the clean reading table and the quarantine, with the run's row counts."""
+    from wearline.session import work_dir
+
+    result = ingest_telemetry(raw_telemetry(spark, data_dir))
+    folder = work_dir(spark, "clean-readings")
+    result.write(f"{folder}/clean", f"{folder}/quarantine")
+    publish_json(spark, [result.counts()], "ingest-counts")
+    return spark.read.schema(result.clean.schema).parquet(f"{folder}/clean")
 
 
 def tool_runs_merge_job(spark, data_dir):
-    return current_runs(spark, data_dir)
+    from wearline.operators.registry import merge_tool_runs
+
+    return publish(spark, merge_tool_runs(None, read_table(spark, data_dir, "tool_runs")), "tool-runs-current")
 
 
 def run_history_versions_job(spark, data_dir):
-    return run_history(read_table(spark, data_dir, "tool_runs"))
+    return publish(spark, run_history(read_table(spark, data_dir, "tool_runs")), "tool-runs-history")
 
 
 def tool_runs_validation_job(spark, data_dir):
-    return validate_tool_runs(read_table(spark, data_dir, "tool_runs"))
+    return publish(spark, validate_tool_runs(read_table(spark, data_dir, "tool_runs")), "tool-runs-quarantine")
 
 
 # --- features and health -----------------------------------------------------
 
 
 def build_feature_table_job(spark, data_dir):
-    return features(spark, data_dir)
+    """Publish the feature table and its report (rows, runs, columns, added columns)."""
+    from wearline.operators.features import feature_report
+    from wearline.schemas import TELEMETRY_COLUMNS
+
+    table = publish(spark, features(spark, data_dir), "feature-table")
+    report = feature_report(TELEMETRY_COLUMNS, table)
+    publish_json(spark, [{**report, "added_columns": ",".join(report["added_columns"])}], "feature-report")
+    return table
 
 
 def fleet_health_index_job(spark, data_dir):
-    return fleet_health_index(shared_clean(spark, data_dir))
+    return publish(spark, fleet_health_index(shared_clean(spark, data_dir)), "health")
 
 
 def health_band_transitions_job(spark, data_dir):
@@ -247,7 +279,13 @@ def approx_active_units_per_day_job(spark, data_dir):
 
 
 def oee_impact_report_job(spark, data_dir):
-    return oee_impact_report(read_table(spark, data_dir, "plant_scenarios"))
+    """Write one JSON record per scenario with its resolved assumptions; return the KPI table."""
+    from wearline.operators.oee import write_oee_report
+    from wearline.session import work_dir
+
+    scenarios = read_table(spark, data_dir, "plant_scenarios")
+    write_oee_report(scenarios, f"{work_dir(spark, 'oee-report')}/oee")
+    return oee_impact_report(scenarios)
 
 
 def oee_bridge_job(spark, data_dir):
@@ -396,16 +434,22 @@ def batch_predict_rul_job(spark, data_dir):
     from wearline.plans.training import batch_predict
 
     feats, models = _model_session(spark, data_dir)
-    return batch_predict(feats, models)
+    return publish(spark, batch_predict(feats, models), "fleet-scores")
 
 
 def model_summary_report_job(spark, data_dir):
     from wearline.plans.reports import model_summary_report
     from wearline.plans.training import sampled_importance
 
+    from wearline.plans.reports import write_model_report
+    from wearline.session import work_dir
+
     feats, models = _model_session(spark, data_dir)
     importance = sampled_importance(spark, feats, models)
-    return model_summary_report(spark, models, importance)
+    report = model_summary_report(spark, models, importance)
+    path = f"{work_dir(spark, 'model-report')}/report"
+    write_model_report(report, path)
+    return spark.read.schema(report.schema).json(path)
 
 
 # --- CSV ----------------------------------------------------------------------------

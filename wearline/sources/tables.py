@@ -22,3 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_tables(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    """Stack several deliveries of one table (per machine, per day...) in a single scan.
+
+    One multi-path read keeps duplicates and lets Spark plan all files together,
+    rather than a chain of unions.
+    """
+    reader = spark.read
+    schema = TABLE_SCHEMAS.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
