@@ -88,3 +88,29 @@ SELECT r.machine_code, arg_max(r.line_id, (r.started_at, r.unit_id)) AS line_id,
   avg(s.health_index) FILTER (WHERE r.is_open) AS mean_open_health
 FROM runs r LEFT JOIN status s USING (unit_id) GROUP BY r.machine_code
 """
+
+
+def line_daily_health(health: DataFrame, current_runs: DataFrame) -> DataFrame:
+    """Per production line and UTC day: readings, active runs, mean health and Critical-band share.
+
+    ``health`` is :func:`wearline.operators.health.health_readings` output; runs
+    missing from the registry form the null line.
+    """
+    j = health.join(current_runs.select("unit_id", "line_id"), "unit_id", "left")
+    critical = F.col("health_band") == "Critical"
+    return j.groupBy("line_id", F.to_date("reading_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("unit_id").alias("runs"),
+        F.avg("health_index").alias("mean_health"),
+        F.avg(F.when(F.col("health_band").isNotNull(), critical.cast("double"))).alias("critical_share"),
+        F.count_distinct(F.when(critical, F.col("unit_id"))).alias("critical_runs"),
+    )
+
+
+LINE_DAILY_HEALTH_SQL = _status_sql() + """
+SELECT r.line_id, CAST(h.reading_ts AS DATE) AS day, count(*) AS readings, count(DISTINCT h.unit_id) AS runs,
+  avg(h.health_index) AS mean_health,
+  avg(CASE WHEN h.health_band = 'Critical' THEN 1.0e0 WHEN h.health_band IS NOT NULL THEN 0.0e0 END) AS critical_share,
+  count(DISTINCT CASE WHEN h.health_band = 'Critical' THEN h.unit_id END) AS critical_runs
+FROM health h LEFT JOIN runs r USING (unit_id) GROUP BY ALL
+"""

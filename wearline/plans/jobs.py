@@ -486,3 +486,9 @@ def _export_sql() -> str:
 
 # Reference SQL (DuckDB) of the exported-and-read-back feature columns.
 CSV_EXPORT_FEATURES_SQL = _export_sql()
+
+
+def line_daily_health_job(spark, data_dir):
+    from wearline.operators.status import line_daily_health
+
+    return line_daily_health(health_readings(shared_clean(spark, data_dir)), current_runs(spark, data_dir))
