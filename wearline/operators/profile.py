@@ -83,10 +83,12 @@ def sensor_quality_report(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.count_distinct("ingest_ts").alias("_versions")
     )
     repeats = per_key.select(
-        (F.sum("_n") - F.sum("_versions")).alias("repeated_rows"),
-        F.count_if(F.col("_versions") > 1).alias("corrected_keys"),
-    )
-    repeated, corrected = repeats.select("repeated_rows").scalar(), repeats.select("corrected_keys").scalar()
+        F.struct(
+            (F.sum("_n") - F.sum("_versions")).alias("repeated_rows"),
+            F.count_if(F.col("_versions") > 1).alias("corrected_keys"),
+        )
+    ).scalar()
+    repeated, corrected = repeats["repeated_rows"], repeats["corrected_keys"]
     rows = counts.select(
         F.inline(
             F.array(
