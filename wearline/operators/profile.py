@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.columns import seconds_between
-from wearline.operators.quantiles import exact_quantiles, quantile_label
+from wearline.operators.quantiles import exact_quantiles
 from wearline.schemas import SIGNAL_FLOORS, SIGNALS
 
 PROFILE_COLUMNS = ["vibration_rms_ms2", "spindle_temp_rise_C", "flank_wear_VB_mm", "RUL"]
@@ -154,14 +154,6 @@ def approx_active_units_per_day(clean: DataFrame, current_runs: DataFrame, rsd:
     )
 
 
-__all__ = [
-    "fleet_data_profile",
-    "sensor_quality_report",
-    "late_arrival_report",
-    "approx_signal_quantiles",
-    "approx_active_units_per_day",
-    "quantile_label",
-]
 
 
 def _clean_with(ctes: str = "") -> str:

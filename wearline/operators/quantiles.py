@@ -14,8 +14,6 @@ without an unpartitioned window.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,9 +102,3 @@ def exact_quantiles(
     out = targets.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])
     frac = F.col("_h") - F.col("_lo")
     return out.select(*group_cols, "q", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
-
-
-def quantile_label(q: float) -> str:
-    """'25%' style label of a probability."""
-    pct = q * 100
-    return f"{int(pct)}%" if math.isclose(pct, round(pct)) else f"{pct:g}%"

@@ -292,9 +292,6 @@ def oee_bridge_job(spark, data_dir):
     return oee_bridge(oee_impact_report_job(spark, data_dir))
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["clean", "current_runs", "features", "F"]
-
-
 # --- exported tree ensembles ----------------------------------------------------
 
 

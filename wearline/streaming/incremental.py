@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wearline.operators.features import build_feature_table
 from wearline.operators.ingest import ingest_telemetry
 from wearline.schemas import FEATURE_TABLE_COLUMNS, TELEMETRY
-from wearline.streaming.logs import BATCH, latest_by, read_log, write_batch
+from wearline.streaming.logs import BATCH, read_log, write_batch
 from wearline.streaming.telemetry import Paths, _run, clean_table, telemetry_stream
 
 
@@ -59,5 +59,3 @@ def feature_table(spark: SparkSession, out: Paths) -> DataFrame:
     newest = log.groupBy("unit_id").agg(F.max(BATCH).alias(BATCH))
     return log.join(newest, ["unit_id", BATCH], "left_semi").select(*FEATURE_TABLE_COLUMNS)
 
-
-__all__ = ["apply_batch", "start_feature_maintenance", "feature_table", "latest_by"]
