@@ -364,9 +364,12 @@ def group_kfold_job(spark, data_dir):
 
 
 def feature_matrix_job(spark, data_dir):
-    from wearline.operators.splits import feature_matrix
+    """The design matrix; the number of rows left out for a null feature is written beside it."""
+    from wearline.operators.splits import feature_matrix, rows_left_out
 
-    return feature_matrix(features(spark, data_dir))
+    feats = features(spark, data_dir)
+    publish_json(spark, [{"rows_left_out": rows_left_out(feats)}], "feature-matrix-report")
+    return feature_matrix(feats)
 
 
 def bounded_sample_job(spark, data_dir):
