@@ -256,7 +256,7 @@ def failure_alert_lead_time_job(spark, data_dir):
 
 
 def fleet_data_profile_job(spark, data_dir):
-    return pf.fleet_data_profile(clean(spark, data_dir))
+    return pf.fleet_data_profile(shared_clean(spark, data_dir))
 
 
 def sensor_quality_report_job(spark, data_dir):
