@@ -63,3 +63,15 @@ def test_unparseable_rows_go_to_quarantine(spark, tmp_path):
     assert [r["id"] for r in scan.table.collect()] == [1]
     assert scan.quarantine.count() == 2
     pytest.importorskip("pyarrow")
+
+
+def test_oee_report_json_nests_resolved_assumptions(spark, tmp_path):
+    from wearline.operators.oee import write_oee_report
+
+    df = spark.createDataFrame([_scenario(1), _scenario(2, shifts_per_day=2.0)], PLANT_SCENARIOS)
+    path = str(tmp_path / "oee")
+    write_oee_report(df, path)
+    back = {r["scenario_id"]: r for r in spark.read.json(path).collect()}
+    assert sorted(back) == [1, 2]
+    assert back[1]["assumptions"]["shifts_per_day"] == 3.0 and back[2]["assumptions"]["shifts_per_day"] == 2.0
+    assert back[1]["total_monthly_savings_inr"] == 1192400
