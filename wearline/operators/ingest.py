@@ -70,13 +70,17 @@ class IngestResult:
     quarantine: DataFrame
     raw: DataFrame
 
-    def counts(self) -> dict[str, int]:
-        """Rows read, quarantined, dropped as repeats or superseded versions, and kept."""
+    def counts(self, kept: int | None = None) -> dict[str, int]:
+        """Rows read, quarantined, dropped as repeats or superseded versions, and kept.
+
+        Pass ``kept`` (for example the row count of the published table) to avoid
+        deduplicating the feed a second time just to count it.
+        """
         tallies = self.raw.select(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(validation_reason(self.raw)).alias("quarantined"),
         ).first()
-        kept = self.clean.count()
+        kept = self.clean.count() if kept is None else kept
         read, quarantined = int(tallies["rows_read"]), int(tallies["quarantined"])
         return {
             "rows_read": read,

@@ -84,8 +84,9 @@ def telemetry_ingest_job(spark, data_dir):
     result = ingest_telemetry(raw_telemetry(spark, data_dir))
     folder = work_dir(spark, "clean-readings")
     result.write(f"{folder}/clean", f"{folder}/quarantine")
-    publish_json(spark, [result.counts()], "ingest-counts")
-    return spark.read.schema(result.clean.schema).parquet(f"{folder}/clean")
+    published = spark.read.schema(result.clean.schema).parquet(f"{folder}/clean")
+    publish_json(spark, [result.counts(kept=published.count())], "ingest-counts")
+    return published
 
 
 def tool_runs_merge_job(spark, data_dir):
