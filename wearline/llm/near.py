@@ -81,9 +81,10 @@ def _families(batches):
     Reads rows sorted by bucket. A set joins the first leader whose minima agree with its own in
     most places, else it becomes a leader. Two sets within the threshold may follow different
     leaders, but these then agree in part themselves, by the triangle inequality of the Jaccard
-    distance, so such leaders are linked too. Only leaders are kept, whatever a bucket's size.
+    distance, so such leaders are joined too, by one link for each group of leaders that was apart.
+    Only leaders are kept, whatever a bucket's size.
     """
-    bucket, leaders, leader_ids = None, np.zeros((0, 0), np.uint8), []
+    bucket, leaders, leader_ids, group = None, np.zeros((0, 0), np.uint8), [], np.zeros(0, np.int64)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -93,7 +94,7 @@ def _families(batches):
         edges = _runs(key)
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             if bucket is None or key[a] != bucket:
-                bucket, leaders, leader_ids = key[a], minima[a : a + 1], [node[a]]
+                bucket, leaders, leader_ids, group = key[a], minima[a : a + 1], [node[a]], np.zeros(1, np.int64)
                 a += 1
             rest = np.arange(a, b)
             for k in range(len(leader_ids)):
@@ -103,7 +104,9 @@ def _families(batches):
             while len(rest):
                 lead, rest = rest[0], rest[1:]
                 related = (leaders == minima[lead]).mean(axis=1) >= LOOSE
-                links += [(leader_ids[k], node[lead]) for k in np.flatnonzero(related)]
+                joined, first = np.unique(group[related], return_index=True)
+                links += [(leader_ids[k], node[lead]) for k in np.flatnonzero(related)[first]]
+                group = np.append(np.where(np.isin(group, joined), len(group), group), len(group))
                 leaders, leader_ids = np.vstack((leaders, minima[lead])), [*leader_ids, node[lead]]
                 near = (minima[rest] == minima[lead]).mean(axis=1) >= CLOSE
                 links += [(node[lead], n) for n in node[rest[near]]]
@@ -204,18 +207,19 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     sketched = staged(rows.mapInArrow(_sketches(width, bands), schema), "near-sketches")
     filled = sketched.filter("n_shingles > 0")
     nodes = staged(
-        filled.groupBy("_node").agg(F.min("_text").alias("_text"), F.min("doc_id").alias("_least")), "near-nodes"
+        filled.groupBy("_node").agg(
+            F.min("doc_id").alias("_least"),
+            F.min(F.struct(F.col("_text").alias("_hash"), F.col("doc_id").alias("_from"))).alias("_sample"),
+            F.min("_minima").alias("_minima"),
+        ),
+        "near-nodes",
     )
     keys = filled.select("_node", F.explode("_bands").alias("_key")).distinct()
     crowded = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_key")
     crowded = staged(crowded, "near-buckets")
     members = staged(keys.join(small_side(crowded, 16), "_key"), "near-members")
-    minima = filled.join(nodes.select("_node", "_text").distinct(), ["_node", "_text"]).dropDuplicates(["_node"])
-    minima = staged(
-        minima.select("_node", "_minima").join(members.select("_node").distinct(), "_node", "left_semi"), "near-minima"
-    )
     families = components(
-        members.join(minima, "_node")
+        members.join(nodes.select("_node", "_minima"), "_node")
         .select("_key", "_node", "_minima")
         .repartition("_key")
         .sortWithinPartitions("_key", "_node")
@@ -226,14 +230,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     placed = bucketed_ranks(
         families.withColumn("_order", order), ["_family"], F.shiftright("_order", 56), ["_order"]
     ).select("_node", "_family", F.floor(F.col("_rank") / CELL).alias("_i"), F.ceil(F.col("_n") / CELL).alias("_blocks"))
-    wanted = staged(placed.join(nodes, "_node"), "near-wanted")
+    wanted = staged(placed.join(nodes.select("_node", "_sample.*"), "_node"), "near-wanted")
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), text.alias("text")).withColumn("_hash", F.xxhash64("text"))
-    one_each = staged(
-        filled.join(wanted.select("_node", "_text"), ["_node", "_text"]).groupBy("_node", "_text").agg(F.min("doc_id").alias("_id")),
-        "near-samples",
-    )
-    wanted = wanted.join(one_each, ["_node", "_text"])
-    wanted = staged(wanted.select("_node", "_family", "_i", "_blocks", F.col("_text").alias("_hash"), F.col("_id").alias("_from")), "near-fetch")
     fetched = texts.join(small_side(wanted, 56), "_hash").filter(F.col("_id").eqNullSafe(F.col("_from")))
     sets = fetched.select("_family", "_i", "_blocks", "_node", F.col("text").cast("binary")).mapInArrow(
         _sets(width), "_family long, _i long, _blocks long, _node long, _set binary"
