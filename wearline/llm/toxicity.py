@@ -30,6 +30,8 @@ FINDINGS = ("insult", "insult_at_target", "negated", "reported", "threat", "thre
 PRIOR = np.array([3.0, 4.0, 0.5, 1.0, 0.5, 3.0])
 NEGATION_REACH = 3
 TOXIC_ROWS, CLEAN_ROWS = 4_000, 12_000
+# A stem needs this many different left neighbours in toxic texts to be looked at.
+LEAST_CONTEXTS = 4
 THRESHOLD = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -101,12 +103,17 @@ def insult_stems(evidence: pd.DataFrame, purity: float = 0.97) -> list[str]:
     is then made as long as it can be without losing the words it stands for.
     """
     toxic, clean = Counter(), Counter()
-    for word, t, c in evidence.itertuples(index=False):
+    for word, t in evidence.loc[evidence["toxic"] > 0, ["word", "toxic"]].itertuples(index=False):
         for n in range(3, min(len(word), 12) + 1):
             toxic[word[:n]] += t
-            clean[word[:n]] += c
+    tried = max(1, len(toxic))
+    toxic = Counter({p: t for p, t in toxic.items() if t >= LEAST_CONTEXTS})
+    for word, c in evidence.loc[evidence["clean"] > 0, ["word", "clean"]].itertuples(index=False):
+        for n in range(3, min(len(word), 12) + 1):
+            if word[:n] in toxic:
+                clean[word[:n]] += c
     share = evidence["toxic"].sum() / max(1, evidence["toxic"].sum() + evidence["clean"].sum())
-    least_evidence = log(max(1, len(toxic))) + 1
+    least_evidence = log(tried) + 2
     longer = defaultdict(list)
     for p in toxic:
         longer[p[:-1]].append(p)
