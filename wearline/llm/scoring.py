@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.staging import small_side, staged
-from wearline.llm.words import LOWER, buffers, mix, word_hashes, word_texts
+from wearline.llm.words import buffers, mix, portions, word_texts
 
 # Bytes each predictor looks back on; the last one looks back to the start of the word.
 ORDERS = (1, 2, 3, 5, 0)
 # Size of each predictor's table, as a power of two.
-SLOT_BITS, CHUNK = (16, 18, 20, 22, 22), 1 << 16
+SLOT_BITS, CHUNK = (16, 18, 20, 21, 22), 1 << 16
 FIRST = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
+# Counts are kept as 16-bit logarithms, exact to a two-thousandth.
+COUNT_OF = np.expm1(np.arange(1 << 16) / 2000).astype(np.float32)
 MIXER_WORDS, STEP_WORDS, RATE, LEAN = 60_000, 512, 0.05, 0.2
 FREQUENT_WORDS = 1 << 18
 # Kinds of text told apart at most, the plain model's share, and the words weighed together.
@@ -91,7 +93,7 @@ class BitMixer:
         for a in range(0, len(starts), STEP_WORDS):
             part = slice(a, a + STEP_WORDS)
             for alive, depth, slots, one in bit_paths(data, starts[part], sizes[part]):
-                seen = [(np.maximum(self.counts[0][s] - 1 + one, 0), np.maximum(self.counts[1][s] - one, 0)) for s in slots]
+                seen = [(np.maximum(COUNT_OF[self.counts[0][s]] - 1 + one, 0), np.maximum(COUNT_OF[self.counts[1][s]] - one, 0)) for s in slots]
                 odds, gate = _predict(seen, depth)
                 error = one - 1 / (1 + np.exp(-np.clip((odds * self.weights[gate]).sum(1), -30, 30)))
                 weight = times[part][alive]
@@ -103,7 +105,7 @@ class BitMixer:
     def _score(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(starts))
         for alive, depth, slots, one in bit_paths(data, starts, sizes):
-            odds, gate = _predict([(self.counts[0][s], self.counts[1][s]) for s in slots], depth)
+            odds, gate = _predict([(COUNT_OF[self.counts[0][s]], COUNT_OF[self.counts[1][s]]) for s in slots], depth)
             mixed = (odds * self.weights[gate]).sum(1)
             out[alive] -= np.logaddexp(0, np.where(one == 1, -mixed, mixed))
         return out / np.log(10)
@@ -119,7 +121,7 @@ class BitMixer:
         if new.any():
             data, at = buffers(column)
             starts, sizes = at[:-1][new], np.diff(at)[new]
-            made = np.concatenate([self._score(data, starts[a : a + 65536], sizes[a : a + 65536]) for a in range(0, len(starts), 65536)])
+            made = np.concatenate([self._score(data, starts[a : a + 32768], sizes[a : a + 32768]) for a in range(0, len(starts), 32768)])
             self.keys, self.known = np.insert(self.keys, place[new], keys[new]), np.insert(self.known, place[new], made)
             place = np.searchsorted(self.keys, keys)
         return self.known[place]
@@ -127,7 +129,7 @@ class BitMixer:
 
 def _vocabulary(batches):
     """Words of a task's texts with their counts, by kind of text."""
-    for batch in batches:
+    for batch in portions(batches, 0, 12 << 20):
         if batch.num_rows:
             keys, words, _, back, at = word_texts(batch.column(0))
             kind = np.repeat(batch.column(1).to_numpy(), np.diff(at))
@@ -176,7 +178,7 @@ def _context_counts(batches):
 
 def _add_up(group: pd.DataFrame) -> pd.DataFrame:
     total = np.sum([np.frombuffer(c, np.float32) for c in group["_counts"]], axis=0, dtype=np.float32)
-    return pd.DataFrame({"_chunk": group["_chunk"].iloc[:1], "_counts": [total.tobytes()]})
+    return pd.DataFrame({"_chunk": group["_chunk"].iloc[:1], "_counts": [np.rint(np.log1p(total) * 2000).astype(np.uint16).tobytes()]})
 
 
 def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> DataFrame:
@@ -215,9 +217,9 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         .mapInArrow(_context_counts, "_chunk long, _counts binary")
         .groupBy("_chunk").applyInPandas(_add_up, "_chunk long, _counts binary")
     )
-    counts = np.zeros((2 * FIRST[-1] // CHUNK, CHUNK), np.float32)
-    for chunk, part in parts.collect():
-        counts[chunk] = np.frombuffer(part, np.float32)
+    counts = np.zeros((2 * FIRST[-1] // CHUNK, CHUNK), np.uint16)
+    for chunk, part in parts.toLocalIterator():
+        counts[chunk] = np.frombuffer(part, np.uint16)
     model = BitMixer(counts.reshape(2, -1))
     chance = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) / float(1 << 30)
     expected = F.col("_count") * (MIXER_WORDS / max(1, words))
@@ -247,10 +249,8 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         mixer, known, times, share, odds = shared.value
         closing = mixer.score(mix(np.zeros(1, np.uint64)), pa.array([b""], pa.binary()))[0]
         names = ["_row", "doc_id", "held_out", "n_tokens", "n_known", "_base", "score", "_key", "_times"]
-        for batch in batches:
+        for batch in portions(batches, 2):
             n = len(batch)
-            if not n:
-                continue
             distinct_keys, texts, _, back, at = word_texts(batch.column(2))
             place = np.minimum(np.searchsorted(known, distinct_keys), max(0, len(known) - 1))
             found = known[place] == distinct_keys if len(known) else np.zeros(len(distinct_keys), bool)

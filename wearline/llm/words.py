@@ -47,6 +47,17 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
+def portions(batches, column: int, most: int = 4 << 20):
+    """The record batches cut into runs of rows whose texts take about ``most`` bytes, one row at least."""
+    for batch in batches:
+        _, offsets = buffers(batch.column(column))
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def windows(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = SPACE):
     """Cut positions that fall between rows or before white space, about WINDOW bytes apart."""
     start, end = 0, len(data)
