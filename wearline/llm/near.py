@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.components import components
 from wearline.llm.staging import small_side, staged
-from wearline.llm.words import mix, shingle_sets
+from wearline.llm.words import mix, portions, shingle_sets
 from wearline.operators.ranking import bucketed_ranks
 
 WIDTH, PERCENT = 5, 80
@@ -46,7 +46,7 @@ def _minima(sets: np.ndarray, at: np.ndarray, hashes: int) -> np.ndarray:
 
 def _sketches(width: int, bands: int):
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches, 2):
             sets, at = shingle_sets(batch.column(2), width)
             least = _minima(sets, at, bands * ROWS)
             node = np.zeros(len(batch), np.uint64)
@@ -117,8 +117,8 @@ def _families(batches):
 
 def _sets(width: int):
     def run(batches):
-        for batch in batches:
-            sets, at = shingle_sets(batch.column(batch.num_columns - 1), width)
+        for batch in portions(batches, 4):
+            sets, at = shingle_sets(batch.column(4), width)
             parts = [sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(parts, pa.binary())], [*batch.schema.names[:-1], "_set"])
 

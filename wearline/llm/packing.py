@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.staging import staged
 from wearline.llm.transducer import compiled
+from wearline.llm.words import portions
 from wearline.operators.ranking import bucketed_ranks
 
 LENGTH, END_ID = 1024, 2
@@ -27,7 +28,7 @@ def pieces(docs: DataFrame, tokenizer_json: str, length: int = LENGTH, end_id: i
     """
 
     def cut(batches):
-        for batch in batches:
+        for batch in portions(batches, 1):
             ids, at = compiled(tokenizer_json).token_ids(batch.column(1))
             out = ([], [], [], [], [])
             for row, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
