@@ -37,16 +37,24 @@ MIXER_WORDS, STEP_WORDS, RATE, LEAN = 60_000, 512, 0.05, 0.2
 FREQUENT_WORDS = 1 << 18
 # Kinds of text told apart at most, the plain model's share, and the words weighed together.
 KINDS, PLAIN, STRETCH = 8, 0.1, 256
-END = 32
+END, PART = 32, 64
 KEPT_WORDS = 2_000_000
 
 
 def bit_paths(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
-    """For every byte place and bit: the words that have it, the bit's depth, its slot for each order, and its value."""
-    history, alive = np.ones(len(starts), np.uint64), np.arange(len(starts))
-    whole = np.ones(len(starts), np.uint64)
+    """For every byte place and bit: the words that have it, the bit's depth, its slot for each order, and its value.
+
+    Words longer than PART bytes are read in parts of that size, of which only the last one ends.
+    """
+    parts = np.maximum(1, -(-sizes // PART))
+    word = np.repeat(np.arange(len(starts)), parts)
+    number = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, sizes, last = starts[word] + number * PART, np.minimum(PART, sizes[word] - number * PART), number == parts[word] - 1
+    history, whole, alive = np.ones(len(word), np.uint64), np.ones(len(word), np.uint64), np.arange(len(word))
     place = 0
     while len(alive):
+        inside = place < sizes[alive]
+        alive = alive[inside | last[alive]]
         inside = place < sizes[alive]
         byte = np.full(len(alive), END, np.int64)
         byte[inside] = data[starts[alive[inside]] + place]
@@ -61,7 +69,7 @@ def bit_paths(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
                 (((b ^ step) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - size)).astype(np.int64) + first
                 for b, size, first in zip(base, SLOT_BITS, FIRST)
             ]
-            yield alive, 7 - bit, slots, one
+            yield word[alive], 7 - bit, slots, one
             node = node * np.uint64(2) + one.astype(np.uint64)
         history[alive] = (past << np.uint64(8)) | byte.astype(np.uint64)
         whole[alive] = mix(whole[alive] * np.uint64(0x9E3779B97F4A7C15) + byte.astype(np.uint64))
@@ -107,7 +115,7 @@ class BitMixer:
         for alive, depth, slots, one in bit_paths(data, starts, sizes):
             odds, gate = _predict([(COUNT_OF[self.counts[0][s]], COUNT_OF[self.counts[1][s]]) for s in slots], depth)
             mixed = (odds * self.weights[gate]).sum(1)
-            out[alive] -= np.logaddexp(0, np.where(one == 1, -mixed, mixed))
+            np.subtract.at(out, alive, np.logaddexp(0, np.where(one == 1, -mixed, mixed)))
         return out / np.log(10)
 
     def score(self, keys: np.ndarray, column: pa.Array) -> np.ndarray:
