@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wearline.operators.quantiles import exact_quantiles, global_ranks
 from wearline.operators.splits import _deal, group_holdout_split, group_kfold
 
-
 def _greedy(sizes, k):
     totals = [0] * k
     for s in sorted(sizes, reverse=True):
@@ -61,3 +60,11 @@ def test_global_ranks_are_a_permutation(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     ranks = global_ranks(df, [], ["k"], 9)
     assert ranks.filter(F.col("_rank") != F.col("k")).count() == 0
+
+
+def test_split_and_folds_are_exact_on_a_large_fleet(spark):
+    units = spark.range(200_000).withColumnRenamed("id", "unit_id")
+    split = group_holdout_split(units)
+    assert split.filter("split = 'test'").count() == 50_000 == split.select("split").filter("split = 'test'").count()
+    folds = group_kfold(split)
+    assert folds.count() == 150_000 == folds.select("unit_id").distinct().count()
