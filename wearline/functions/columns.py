@@ -75,6 +75,12 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1e6)
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    micros, day = F.unix_micros(ts), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 def seeded_order(seed: int | str, *keys: Column | str) -> Column:
     """Deterministic pseudo-random order: md5 of the seed and the keys.
 

@@ -2,9 +2,9 @@
 
 Whole-run quantities (last observed cycle, peaks, counts) are hash aggregates
 with partial aggregation, so a run of any size reduces map-side before the
-shuffle. They are joined back to readings on ``unit_id``; adaptive execution
-broadcasts the per-run table when it is small and splits the long run's
-partition when the join shuffles.
+shuffle. They are joined back to readings on the run and a chunk of its cycles:
+a long run's row is repeated once per chunk, so its readings spread over as many
+tasks as it has chunks.
 """
 
 from __future__ import annotations
@@ -12,24 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import safe_div, wear_state
+from wearline.functions.columns import safe_div, utc_day, wear_state
 from wearline.operators.physics import OBSERVED, expected_signals, expected_wear, run_physics
 from wearline.operators.registry import end_reason_key
 
 
-def last_cycles(clean: DataFrame) -> DataFrame:
-    """unit_id and its highest observed cycle."""
-    return clean.groupBy("unit_id").agg(F.max("cycle").alias("_last"))
+# A chunk of a run spans 65,536 cycles.
+CHUNK_BITS = 16
 
 
-def with_life_fraction(clean: DataFrame) -> DataFrame:
-    """Readings with ``_last`` (the run's highest observed cycle) and ``life_fraction``."""
-    return clean.join(last_cycles(clean), "unit_id", "inner").withColumn(
-        "life_fraction", F.col("cycle").cast("double") / F.col("_last")
+def last_cycles(readings: DataFrame) -> DataFrame:
+    """unit_id and its highest observed cycle.
+
+    Repeats and corrections keep their cycle, so valid raw readings give the same as clean ones
+    without deduplicating them first.
+    """
+    return readings.groupBy("unit_id").agg(F.max("cycle").alias("_last"))
+
+
+def with_life_fraction(
+    clean: DataFrame, runs: DataFrame | None = None, last: DataFrame | None = None, chunk_bits: int = CHUNK_BITS
+) -> DataFrame:
+    """Readings with ``_last`` (the run's highest observed cycle) and ``life_fraction``.
+
+    ``runs`` adds its columns, one row per unit_id, null where it lacks the run; ``last`` is
+    :func:`last_cycles` output when the caller has a cheaper source than ``clean``.
+    """
+    per_run = last_cycles(clean) if last is None else last
+    if runs is not None:
+        per_run = per_run.join(runs, "unit_id", "left")
+    chunks = F.sequence(F.lit(0), F.shiftright("_last", chunk_bits))
+    return (
+        clean.withColumn("_chunk", F.shiftright("cycle", chunk_bits))
+        .join(per_run.withColumn("_chunk", F.explode(chunks)), ["unit_id", "_chunk"])
+        .drop("_chunk")
+        .withColumn("life_fraction", F.col("cycle").cast("double") / F.col("_last"))
     )
 
 
-def rul_labels(clean: DataFrame, current_runs: DataFrame) -> DataFrame:
+def rul_labels(clean: DataFrame, current_runs: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Remaining useful life from observed trajectories of failed runs.
 
     ``rul = last - cycle`` (cycle numbers, so gaps count) when the run's current
@@ -37,7 +58,7 @@ def rul_labels(clean: DataFrame, current_runs: DataFrame) -> DataFrame:
     label is retrospective: it needs the run's final cycle.
     """
     failed = current_runs.filter(end_reason_key() == "failure").select("unit_id", F.lit(True).alias("_failed"))
-    rows = with_life_fraction(clean.select("unit_id", "cycle")).join(failed, "unit_id", "left")
+    rows = with_life_fraction(clean.select("unit_id", "cycle"), failed, last)
     return rows.select(
         "unit_id",
         "cycle",
@@ -61,9 +82,9 @@ def rul_label_audit(clean: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def nominal_wear_curve(clean: DataFrame) -> DataFrame:
+def nominal_wear_curve(clean: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Expected three-stage wear for each reading's life fraction, and the wear residual."""
-    rows = with_life_fraction(clean.select("unit_id", "cycle", "flank_wear_VB_mm"))
+    rows = with_life_fraction(clean.select("unit_id", "cycle", "flank_wear_VB_mm"), last=last)
     exp = expected_wear(F.col("life_fraction"))
     return rows.select(
         "unit_id",
@@ -74,11 +95,11 @@ def nominal_wear_curve(clean: DataFrame) -> DataFrame:
     )
 
 
-def nominal_sensor_response(clean: DataFrame, current_runs: DataFrame) -> DataFrame:
+def nominal_sensor_response(clean: DataFrame, current_runs: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Expected value and residual of seven signals from measured wear, life fraction and set-up."""
     cols = ["unit_id", "cycle", "flank_wear_VB_mm", "depth_of_cut_mm", "feed_rate_mm_rev", "cutting_speed_m_min"]
-    rows = with_life_fraction(clean.select(*cols, *OBSERVED.values()))
-    rows = rows.join(current_runs.select("unit_id", "coolant_nominal_Lmin"), "unit_id", "left")
+    coolant = current_runs.select("unit_id", "coolant_nominal_Lmin")
+    rows = with_life_fraction(clean.select(*cols, *OBSERVED.values()), coolant, last)
     exp = expected_signals(
         F.col("flank_wear_VB_mm"),
         F.col("life_fraction"),
@@ -197,7 +218,7 @@ def line_failure_counts(current_runs: DataFrame) -> DataFrame:
     """Closed runs per production line and UTC month of their end: failures, planned swaps, share."""
     closed = current_runs.filter(F.col("ended_at").isNotNull())
     reason = end_reason_key()
-    agg = closed.groupBy("line_id", F.trunc(F.to_date("ended_at"), "month").alias("month")).agg(
+    agg = closed.groupBy("line_id", F.trunc(utc_day("ended_at"), "month").alias("month")).agg(
         F.count_if(reason == "failure").alias("failures"),
         F.count_if(reason == "planned_swap").alias("planned_swaps"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import seconds_between
+from wearline.functions.columns import seconds_between, utc_day
 from wearline.operators.quantiles import exact_quantiles
 from wearline.schemas import SIGNAL_FLOORS, SIGNALS
 
@@ -114,11 +114,11 @@ def late_arrival_report(raw: DataFrame, lateness_seconds: float = 3600.0) -> Dat
     """Per UTC day of reading: readings, late readings, largest delay and readings arriving on a later day."""
     distinct = raw.dropDuplicates(["unit_id", "cycle", "ingest_ts"])
     delay = seconds_between("ingest_ts", "reading_ts")
-    return distinct.groupBy(F.to_date("reading_ts").alias("day")).agg(
+    return distinct.groupBy(utc_day("reading_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > F.lit(lateness_seconds)).alias("late_rows"),
         F.max(delay).alias("max_delay_s"),
-        F.count_if(F.to_date("ingest_ts") > F.to_date("reading_ts")).alias("after_day_rows"),
+        F.count_if(utc_day("ingest_ts") > utc_day("reading_ts")).alias("after_day_rows"),
     )
 
 
@@ -126,31 +126,36 @@ SIGNAL_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
 def approx_signal_quantiles(clean: DataFrame, probs: list[float] | None = None, accuracy: int = 10000) -> DataFrame:
-    """Approximate deciles and quartiles of every signal per wear state (rank error <= n / accuracy)."""
+    """Approximate deciles and quartiles of every signal per wear state (rank error <= n / accuracy).
+
+    A signal without values in a state has null quantiles and n = 0.
+    """
     probs = probs or SIGNAL_QUANTILES
-    long = _stack(clean, SIGNALS, keep=["tool_state"], name="signal")
-    agg = long.groupBy("tool_state", "signal").agg(
-        F.percentile_approx("value", probs, accuracy).alias("_vals"), F.count("value").alias("n")
+    by_state = clean.groupBy("tool_state").agg(
+        *[F.struct(F.percentile_approx(c, probs, accuracy).alias("values"), F.count(c).alias("n")).alias(c) for c in SIGNALS]
     )
-    return agg.select(
-        "tool_state",
-        "signal",
-        F.inline(
-            F.arrays_zip(F.array(*[F.lit(float(q)) for q in probs]).alias("q"), F.col("_vals").alias("value"))
-        ),
-        "n",
-    ).select("tool_state", "signal", "q", "value", "n")
+    rows = [
+        F.struct(
+            F.lit(c).alias("signal"), F.lit(float(q)).alias("q"), F.col(c)["values"][i].alias("value"), F.col(c)["n"].alias("n")
+        )
+        for c in SIGNALS
+        for i, q in enumerate(probs)
+    ]
+    return by_state.select("tool_state", F.inline(F.array(*rows)))
 
 
 def approx_active_units_per_day(clean: DataFrame, current_runs: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct runs and machines per line and UTC day, with exact reading counts."""
-    j = clean.select("unit_id", "reading_ts").join(
-        current_runs.select("unit_id", "line_id", "machine_code"), "unit_id", "left"
-    )
-    return j.groupBy("line_id", F.to_date("reading_ts").alias("day")).agg(
+    """Approximate distinct runs and machines per line and UTC day, with exact reading counts.
+
+    Readings are counted per run and day before the registry is joined, so a long run joins as
+    one row a day.
+    """
+    days = clean.groupBy("unit_id", utc_day("reading_ts").alias("day")).agg(F.count(F.lit(1)).alias("_readings"))
+    j = days.join(current_runs.select("unit_id", "line_id", "machine_code"), "unit_id", "left")
+    return j.groupBy("line_id", "day").agg(
         F.approx_count_distinct("unit_id", rsd).alias("units"),
         F.approx_count_distinct("machine_code", rsd).alias("machines"),
-        F.count(F.lit(1)).alias("readings"),
+        F.sum("_readings").alias("readings"),
     )
 
 

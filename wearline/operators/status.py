@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import wear_state
+from wearline.functions.columns import utc_day, wear_state
 
 
 def latest_unit_status(health: DataFrame, forecasts: DataFrame, current_runs: DataFrame) -> DataFrame:
@@ -94,16 +94,23 @@ def line_daily_health(health: DataFrame, current_runs: DataFrame) -> DataFrame:
     """Per production line and UTC day: readings, active runs, mean health and Critical-band share.
 
     ``health`` is :func:`wearline.operators.health.health_readings` output; runs
-    missing from the registry form the null line.
+    missing from the registry form the null line. Readings are summed per run and day
+    before the registry is joined, so a long run joins as one row a day.
     """
-    j = health.join(current_runs.select("unit_id", "line_id"), "unit_id", "left")
-    critical = F.col("health_band") == "Critical"
-    return j.groupBy("line_id", F.to_date("reading_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct("unit_id").alias("runs"),
-        F.avg("health_index").alias("mean_health"),
-        F.avg(F.when(F.col("health_band").isNotNull(), critical.cast("double"))).alias("critical_share"),
-        F.count_distinct(F.when(critical, F.col("unit_id"))).alias("critical_runs"),
+    days = health.groupBy("unit_id", utc_day("reading_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("_readings"),
+        F.sum("health_index").alias("_health"),
+        F.count("health_index").alias("_scored"),
+        F.count("health_band").alias("_banded"),
+        F.count_if(F.col("health_band") == "Critical").alias("_critical"),
+    )
+    j = days.join(current_runs.select("unit_id", "line_id"), "unit_id", "left")
+    return j.groupBy("line_id", "day").agg(
+        F.sum("_readings").alias("readings"),
+        F.count(F.lit(1)).alias("runs"),
+        F.try_divide(F.sum("_health"), F.sum("_scored")).alias("mean_health"),
+        F.try_divide(F.sum("_critical"), F.sum("_banded")).alias("critical_share"),
+        F.count_if(F.col("_critical") > 0).alias("critical_runs"),
     )
 
 

@@ -16,7 +16,7 @@ from wearline.operators import lifecycle as lc
 from wearline.operators import profile as pf
 from wearline.operators.features import build_feature_table
 from wearline.operators.health import band_transitions, degradation_onset, fleet_health_index, health_readings
-from wearline.operators.ingest import ingest_telemetry
+from wearline.operators.ingest import ingest_telemetry, validation_reason
 from wearline.operators.oee import oee_bridge, oee_impact_report
 from wearline.operators.physics import run_physics
 from wearline.operators.registry import run_history, tool_runs_current, validate_tool_runs
@@ -46,6 +46,12 @@ def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(spark, data_dir).checkpoint()
 
 
+def last_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's highest cycle, from two columns of the valid raw readings."""
+    raw = raw_telemetry(spark, data_dir)
+    return lc.last_cycles(raw.filter(validation_reason(raw).isNull()))
+
+
 def current_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tool_runs_current(read_table(spark, data_dir, "tool_runs"))
 
@@ -146,11 +152,12 @@ def planned_life_cycles_job(spark, data_dir):
 
 
 def nominal_wear_curve_job(spark, data_dir):
-    return lc.nominal_wear_curve(clean(spark, data_dir))
+    return lc.nominal_wear_curve(clean(spark, data_dir), last_cycles(spark, data_dir))
 
 
 def nominal_sensor_response_job(spark, data_dir):
-    return lc.nominal_sensor_response(clean(spark, data_dir), current_runs(spark, data_dir))
+    runs, last = current_runs(spark, data_dir), last_cycles(spark, data_dir)
+    return lc.nominal_sensor_response(clean(spark, data_dir), runs, last)
 
 
 def wear_state_label_job(spark, data_dir):
@@ -158,12 +165,12 @@ def wear_state_label_job(spark, data_dir):
 
 
 def rul_label_job(spark, data_dir):
-    return lc.rul_labels(clean(spark, data_dir), current_runs(spark, data_dir))
+    return lc.rul_labels(clean(spark, data_dir), current_runs(spark, data_dir), last_cycles(spark, data_dir))
 
 
 def rul_label_audit_job(spark, data_dir):
     c = clean(spark, data_dir)
-    return lc.rul_label_audit(c, lc.rul_labels(c, current_runs(spark, data_dir)))
+    return lc.rul_label_audit(c, lc.rul_labels(c, current_runs(spark, data_dir), last_cycles(spark, data_dir)))
 
 
 def state_label_codes_job(spark, data_dir):
@@ -302,6 +309,16 @@ def _ensembles(spark, data_dir):
     return load_ensembles(read_table(spark, data_dir, "model_trees"))
 
 
+def _explained(spark, data_dir):
+    """The folder's ensembles; those that cannot be explained are reported with the reason."""
+    from wearline.operators.ensemble import unexplained
+
+    ensembles = _ensembles(spark, data_dir)
+    if left_out := unexplained(ensembles):
+        publish_json(spark, left_out, "unexplained-ensembles")
+    return ensembles
+
+
 def ensemble_predict_job(spark, data_dir):
     from wearline.operators.ensemble import ensemble_predict
 
@@ -313,7 +330,7 @@ def _shap_arrays(spark, data_dir, reuse: bool = False):
 
     from wearline.session import checkpoint_dir
 
-    arrays = shap_arrays(features(spark, data_dir), _ensembles(spark, data_dir))
+    arrays = shap_arrays(features(spark, data_dir), _explained(spark, data_dir))
     if reuse:
         checkpoint_dir(spark)
         arrays = arrays.checkpoint()
@@ -323,7 +340,7 @@ def _shap_arrays(spark, data_dir, reuse: bool = False):
 def ensemble_shap_values_job(spark, data_dir):
     from wearline.operators.ensemble import ensemble_shap_values
 
-    return ensemble_shap_values(features(spark, data_dir), _ensembles(spark, data_dir))
+    return ensemble_shap_values(features(spark, data_dir), _explained(spark, data_dir))
 
 
 def ensemble_shap_importance_job(spark, data_dir):
@@ -386,15 +403,20 @@ _TRAINED: dict = {}
 
 def model_folder(spark, data_dir) -> str:
     """Folder of the models fitted on one input: under the checkpoint folder, named by the input
-    files and the training configuration, so new data or a changed search never loads stale models."""
+    files (path, size and time of change) and the training configuration, so new data or a changed
+    search never loads stale models."""
     import hashlib
 
     from wearline.plans import training
     from wearline.session import checkpoint_dir
 
-    files = sorted(read_table(spark, data_dir, "telemetry").inputFiles())
-    config = repr((training.QUICK_RUL_GRID, training.QUICK_STATE_GRID, training.QUICK_CANDIDATES, training.SEED, 2))
-    digest = hashlib.sha1("\n".join([data_dir, *files, config]).encode()).hexdigest()[:16]
+    meta = F.col("_metadata")
+    files = read_table(spark, data_dir, "telemetry").select(
+        F.xxhash64(meta["file_path"], meta["file_size"], meta["file_modification_time"]).alias("file")
+    ).distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor("file")).first()
+    config = (training.RUL_GRID, training.STATE_GRID, training.RUL_CANDIDATES, training.STATE_CANDIDATES, training.SEED)
+    digest = hashlib.sha1(repr((data_dir, tuple(state), config)).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark).rstrip('/')}/wearline-models/{digest}"
 
 
@@ -404,10 +426,11 @@ def _model_session(spark, data_dir):
 
     from wearline.plans.training import fit_or_load
 
-    key = (id(spark.sparkContext), data_dir)
+    folder = model_folder(spark, data_dir)
+    key = (id(spark.sparkContext), folder)
     if key not in _TRAINED:
         feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        _TRAINED[key] = (feats, fit_or_load(spark, feats, model_folder(spark, data_dir)))
+        _TRAINED[key] = (feats, fit_or_load(spark, feats, folder))
     return _TRAINED[key]
 
 
@@ -417,11 +440,31 @@ def trained_models(spark, data_dir):
 
 
 def rul_model_training_job(spark, data_dir):
-    return trained_models(spark, data_dir).rul_holdout
+    """Held-out forecasts of the fitted regressor; its errors and top drivers are written beside the models."""
+    from wearline.operators.ensemble import top_drivers
+    from wearline.plans.training import sampled_importance
+
+    feats, models = _model_session(spark, data_dir)
+    errors = models.rul_holdout.select(
+        F.lit("trained").alias("model_version"), "*", (F.col("rul_predicted") - F.col("rul_actual")).alias("error")
+    )
+    publish(spark, fc.regression_metrics(errors), "rul-metrics")
+    publish(spark, top_drivers(sampled_importance(spark, feats, models)), "model-drivers")
+    return models.rul_holdout
 
 
 def state_model_training_job(spark, data_dir):
-    return trained_models(spark, data_dir).state_holdout
+    """Held-out states of the fitted classifier; its confusion matrix and reports are written beside the models."""
+    holdout = trained_models(spark, data_dir).state_holdout
+    pairs = holdout.select(
+        F.lit("trained").alias("model_version"),
+        F.col("state_actual").alias("actual_state"),
+        F.col("state_predicted").alias("predicted_state"),
+    )
+    cells = publish(spark, fc.confusion_matrix(pairs), "state-confusion")
+    report = publish(spark, fc.per_class_report(cells), "state-classes")
+    publish(spark, fc.classification_metrics(cells, report), "state-metrics")
+    return holdout
 
 
 def sampled_shap_importance_job(spark, data_dir):

@@ -64,15 +64,19 @@ class CsvScan:
     quarantine: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False) -> CsvScan:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False, multi_line: bool = True) -> CsvScan:
     """Read headered CSV files: with the declared ``schema``, or with inferred types when ``infer``.
 
     With a schema, a row whose fields do not parse as the declared types goes to
     the quarantine (with its raw text) instead of the table.
+
+    ``multi_line`` keeps line breaks inside quoted fields but reads each file in one task. Turn it
+    off for tables without free text, whose large files then are read by many tasks.
     """
     reader = spark.read.option("emptyValue", EMPTY_MARK)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
+    reader = reader.option("multiLine", multi_line)
     if infer or schema is None:
         table = _restore_empty(reader.option("inferSchema", "true").csv(path))
         return CsvScan(table=table, quarantine=table.limit(0))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wearline.functions.columns import utc_day
 from wearline.operators.ingest import clean_columns, conform, ingest_telemetry, validation_reason
 from wearline.schemas import TELEMETRY, TELEMETRY_COLUMNS
 from wearline.streaming.logs import BATCH, latest_by, read_log, write_batch
@@ -227,7 +228,8 @@ HOURLY_SCHEMA = T.StructType(
 
 
 def _hour(c: str = "reading_ts"):
-    return F.date_trunc("hour", F.col(c))
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
 def start_hourly_line_stats(
@@ -246,7 +248,7 @@ def start_hourly_line_stats(
     runs = registry.select("unit_id", "line_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = ingest_telemetry(batch).clean.withColumn("day", F.to_date("reading_ts"))
+        fresh = ingest_telemetry(batch).clean.withColumn("day", utc_day("reading_ts"))
         marks = read_log(spark, out.table("horizon"), T.StructType([T.StructField("max_ts", T.TimestampType())]))
         horizon = marks.filter(F.col(BATCH) < batch_id).select(F.max("max_ts")).first()[0]
         write_batch(fresh.select(F.max("reading_ts").alias("max_ts")), out.table("horizon"), batch_id)
