@@ -14,11 +14,12 @@ from itertools import product
 from math import log
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.llm.staging import staged
+
 # Function words of the grammar, in English, German, French and Spanish.
 THREATS = "kill hurt destroy beat töten verletzen vernichten tuer blesser détruire matar herir destruir".split()
 TARGETS = "you your he she they du ihr sie dein euch tu vous ton votre eres usted ustedes vosotros".split()
@@ -95,37 +96,46 @@ class Grammar:
         return out
 
 
-def insult_stems(evidence: pd.DataFrame, purity: float = 0.97) -> list[str]:
+def beginnings(words: DataFrame) -> DataFrame:
+    """Beginnings of 3 to 12 letters of (word, toxic, clean) rows, with their summed counts."""
+    starts = F.expr("explode(transform(sequence(3, least(12, length(word))), n -> left(word, n)))")
+    return (
+        words.filter(F.length("word") >= 3).select(starts.alias("word"), "toxic", "clean")
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .filter("toxic > 0")
+    )
+
+
+def insult_stems(words: DataFrame, purity: float = 0.97) -> list[str]:
     """Words and stems that mark toxic documents, from (word, toxic, clean) counts.
 
     A beginning of three letters or more is taken when chance does not explain, by the binomial
     bound and for as many beginnings as there are, how much oftener it stands in toxic documents; it
     is then made as long as it can be without losing the words it stands for.
+
+    Only beginnings that can be taken reach the driver. Making one longer costs it a fiftieth of its
+    toxic count at most each time, less than a fifth in all, which the bound on clean counts allows for.
     """
-    toxic, clean = Counter(), Counter()
-    for word, t in evidence.loc[evidence["toxic"] > 0, ["word", "toxic"]].itertuples(index=False):
-        for n in range(3, min(len(word), 12) + 1):
-            toxic[word[:n]] += t
-    tried = max(1, len(toxic))
-    toxic = Counter({p: t for p, t in toxic.items() if t >= LEAST_CONTEXTS})
-    for word, c in evidence.loc[evidence["clean"] > 0, ["word", "clean"]].itertuples(index=False):
-        for n in range(3, min(len(word), 12) + 1):
-            if word[:n] in toxic:
-                clean[word[:n]] += c
-    share = evidence["toxic"].sum() / max(1, evidence["toxic"].sum() + evidence["clean"].sum())
-    least_evidence = log(tried) + 2
+    words = staged(words, "toxic-words")
+    toxic_sum, clean_sum = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("toxic", "clean"))).first()
+    share = toxic_sum / max(1, toxic_sum + clean_sum)
+    starts = staged(beginnings(words), "toxic-beginnings")
+    least_evidence = log(max(1, starts.count())) + 2
+    able = starts.filter((F.col("toxic") >= LEAST_CONTEXTS) & (F.col("clean") * (0.8 * purity) <= F.col("toxic") * (1 - purity)))
+    counts = {r["word"]: (r["toxic"], r["clean"]) for r in able.collect()}
+    toxic = {p: t for p, (t, _) in counts.items()}
     longer = defaultdict(list)
     for p in toxic:
         longer[p[:-1]].append(p)
     taken: list[str] = []
     for p in sorted(toxic, key=lambda p: (len(p), p)):
-        t, n = toxic[p], toxic[p] + clean[p]
-        if not t or t < purity * n or p.startswith(tuple(taken)):
+        t, n = toxic[p], sum(counts[p])
+        if t < purity * n or p.startswith(tuple(taken)):
             continue
         x = t / n
         if n * (x * log(x / share) + ((1 - x) * log((1 - x) / (1 - share)) if x < 1 else 0)) < least_evidence:
             continue
-        while (best := max(longer[p], key=toxic.get, default=None)) and toxic[best] >= 0.98 * toxic[p]:
+        while (best := max(sorted(longer[p]), key=toxic.get, default=None)) and toxic[best] >= 0.98 * toxic[p]:
             p = best
         if p not in taken:
             taken.append(p)
@@ -180,7 +190,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
         .groupBy("word", "left").agg(F.sum("clean").alias("clean"))
         .groupBy("word").agg(F.count("left").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    stems = insult_stems(counts.toPandas())
+    stems = insult_stems(counts)
     found = text.select(findings(F.col("text"), stems).alias("f"), "_toxic").toPandas()
     if found.empty:
         return stems, np.concatenate(([-3.0], PRIOR))
