@@ -34,16 +34,13 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings written once to the shared checkpoint folder.
+    """Clean readings, published once as a Parquet table that the job's branches read.
 
     For jobs that read the clean readings in several branches (windows, per-run
-    aggregates joined back, segment statistics): each branch prunes different
-    columns, so Spark would otherwise deduplicate the raw feed once per branch.
+    aggregates joined back, segment statistics): each branch reads only its own
+    columns, and the raw feed is deduplicated once.
     """
-    from wearline.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    return clean(spark, data_dir).checkpoint()
+    return publish(spark, clean(spark, data_dir), "clean-readings")
 
 
 def last_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,14 +37,17 @@ def get_spark(app_name: str = "wearline", master: str | None = None, **conf: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder under the system
-    temporary directory is made and registered, so lineage can still be cut.
+    When a local session names none, a fresh folder under the system temporary directory is made
+    and registered, so lineage can still be cut. On a cluster that folder would be out of the
+    executors' reach, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.removeprefix("file:")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     made = tempfile.mkdtemp(prefix="wearline-ckpt-")
     spark.conf.set("spark.checkpoint.dir", made)
     spark.sparkContext.setCheckpointDir(made)
@@ -52,11 +55,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint folder for one run's outputs."""
-    base = checkpoint_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """Path of a new folder under the checkpoint folder for one run's outputs; the first write makes it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
