@@ -188,6 +188,15 @@ def test_language_scores(docs, rows):
     assert all(r["score"] < 0 and r["train_tokens"] == total for r in got)
 
 
+def test_language_scores_do_not_depend_on_which_words_every_task_holds(docs, monkeypatch):
+    """Words that are looked up by the join tell as much about the kind of text as the frequent ones."""
+    held = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))
+    scores = lambda: sorted((r["doc_id"] or -1, r["n_known"], r["base_score"], r["score"]) for r in scoring.score_documents(docs, held).collect())
+    all_frequent = scores()
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 20)
+    assert np.allclose(np.array(all_frequent), np.array(scores()), rtol=1e-5)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.repeat(F.lit("é"), (F.col("id") % 900).cast("int")).alias("html"))
     primary = archives.archived(pages)

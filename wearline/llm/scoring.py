@@ -147,26 +147,29 @@ def _vocabulary(batches):
             yield pa.RecordBatch.from_arrays(columns, ["_key", "_word", "_kind", "_times"])
 
 
-def _kind_odds(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(share of each kind, log10 of how much likelier each word is in each kind), from words x kinds counts."""
-    share = (counts.sum(0) + 1.0) / (counts.sum() + counts.shape[1])
-    return share, np.log10((counts + 0.5 * share) / (counts.sum(1, keepdims=True) + 0.5) / share)
-
-
-def _kind_gain(odds: np.ndarray, share: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """log10 of what weighing the kinds, stretch by stretch, adds to each text; odds by word in order."""
-    gain = np.zeros(len(at) - 1)
-    if not len(odds):
-        return gain
-    size = np.diff(at)
-    parts = -(-size // STRETCH)
-    row = np.repeat(np.arange(len(size)), parts)
-    starts = at[row] + (np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)) * STRETCH
-    total = np.hstack((np.zeros((len(row), 1)), np.add.reduceat(odds, starts, axis=0)))
-    total += np.log10(np.concatenate(([PLAIN], (1 - PLAIN) * share)))
-    most = total.max(axis=1, keepdims=True)
-    np.add.at(gain, row, most[:, 0] + np.log10((10 ** (total - most)).sum(axis=1)))
-    return gain
+def _kind_odds(counts, totals: np.ndarray, log10=np.log10) -> list:
+    """log10 of how much likelier a word is in each kind, from its counts by kind: arrays or Spark columns."""
+    shares, seen = _shares(totals), sum(counts[1:], counts[0])
+    return [log10((n + 0.5 * share) / (seen + 0.5) / share) for n, share in zip(counts, shares)]
+
+
+def _shares(totals: np.ndarray) -> list[float]:
+    return ((totals + 1.0) / (totals.sum() + len(totals))).tolist()
+
+
+def _stretches(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, number in the text, first word) of every run of STRETCH words."""
+    parts = -(-np.diff(at) // STRETCH)
+    row = np.repeat(np.arange(len(parts)), parts)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return row, number, at[row] + number * STRETCH
+
+
+def _gain(odds: list[Column], totals: np.ndarray) -> Column:
+    """log10 of what weighing the kinds and the plain model adds to a stretch, from its summed odds."""
+    terms = [F.lit(float(np.log10(PLAIN))), *(o + float(np.log10((1 - PLAIN) * share)) for o, share in zip(odds, _shares(totals)))]
+    most = F.greatest(*terms)
+    return most + F.log10(sum((F.pow(F.lit(10.0), t - most) for t in terms[1:]), F.pow(F.lit(10.0), terms[0] - most)))
 
 
 def _context_counts(batches):
@@ -198,7 +201,8 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
     column ``kind`` names the kinds of training texts; it is not read of held-out rows.
 
     Counts cover every training token. The quarter million most frequent words go to every task;
-    the others are looked up by a join, added up per row and word before the shuffle.
+    the others, with their counts by kind, are looked up by a join, added up per stretch and word
+    before the shuffle.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), text.alias("_data"), F.col(kind).alias("_kind"))
@@ -243,59 +247,74 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         if n > room:
             break
         least, room = count, room - n
+    names = [f"_k{k}" for k in range(KINDS + 1)]
+    totals = np.array(vocabulary.agg(*(F.coalesce(F.sum(k), F.lit(0)) for k in names)).first(), np.float64)
     frequent = vocabulary.filter(F.col("_count") >= least).drop("_word").toPandas()
     keys = frequent["_key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    share, odds = _kind_odds(frequent[[f"_k{k}" for k in range(KINDS + 1)]].to_numpy(np.float64)[order])
-    known_words = (keys[order], frequent["_count"].to_numpy(np.int64)[order], share, odds.astype(np.float32))
+    odds = np.stack(_kind_odds([frequent[k].to_numpy(np.float64)[order] for k in names], totals), axis=1)
+    known_words = (keys[order], frequent["_count"].to_numpy(np.int64)[order], odds.astype(np.float32))
     shared = docs.sparkSession.sparkContext.broadcast((model, *known_words))
     below = tokens + 0.1 * (kinds + 1)
 
+    sums = ["_more", "_rest", *names]
+    fields = ["_row", "doc_id", "held_out", "n_tokens", "score", "_stretch", *sums, "_key", "_times"]
+
     def read(batches):
         import uuid
 
-        mixer, known, times, share, odds = shared.value
+        mixer, known, times, odds = shared.value
         closing = mixer.score(mix(np.zeros(1, np.uint64)), pa.array([b""], pa.binary()))[0]
-        names = ["_row", "doc_id", "held_out", "n_tokens", "n_known", "_base", "score", "_key", "_times"]
+
+        def table(n: int, **columns) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(columns[f.name]) if f.name in columns else pa.nulls(n, f.type) for f in layout], schema=layout)
+
+        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "score": pa.float64()} | dict.fromkeys(sums, pa.float64())
+        layout = pa.schema([(f, kinds.get(f, pa.int64())) for f in fields])
         for batch in portions(batches, 2):
             n = len(batch)
             distinct_keys, texts, _, back, at = word_texts(batch.column(2))
             place = np.minimum(np.searchsorted(known, distinct_keys), max(0, len(known) - 1))
             found = known[place] == distinct_keys if len(known) else np.zeros(len(distinct_keys), bool)
-            base = np.zeros(len(distinct_keys))
-            base[found] = np.log10((times[place[found]] + 0.1) / below)
-            kinds_of = np.zeros((len(distinct_keys), len(share)), np.float32)
-            kinds_of[found] = odds[place[found]]
-            gain = _kind_gain(kinds_of[back], share, at)
-            sums = [np.diff(np.concatenate(([0], np.cumsum(v[back])))[at]) for v in (mixer.score(distinct_keys, texts), base, found.astype(np.int64))]
-            first = uuid.uuid4().int >> 66 & ~0xFFFFFFFF
-            ids = first + np.arange(n)
-            columns = [pa.array(ids), batch.column(0), batch.column(1), pa.array(np.diff(at) + 1), pa.array(sums[2]), pa.array(sums[1]), pa.array(sums[0] + gain + closing)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+            facts = np.zeros((len(distinct_keys), len(sums)))
+            facts[found, 0] = 1
+            facts[found, 1] = np.log10((times[place[found]] + 0.1) / below)
+            facts[found, 2:] = odds[place[found]]
+            spelled = np.diff(np.concatenate(([0], np.cumsum(mixer.score(distinct_keys, texts)[back])))[at])
+            ids = (uuid.uuid4().int >> 66 & ~0xFFFFFFFF) + np.arange(n)
+            yield table(n, _row=ids, doc_id=batch.column(0), held_out=batch.column(1), n_tokens=np.diff(at) + 1, score=spelled + closing)
+            row, number, starts = _stretches(at)
+            if not len(row):
+                continue
+            added = {c: np.add.reduceat(facts[back, k], starts) for k, c in enumerate(sums)}
+            yield table(len(row), _row=ids[row], _stretch=number, **added)
             rare = np.flatnonzero(~found[back])
-            owner = np.searchsorted(at, rare, side="right") - 1
+            owner = np.searchsorted(starts, rare, side="right") - 1
             pair, count = np.unique(owner.astype(np.int64) << 32 | back[rare], return_counts=True)
-            m = len(pair)
-            blank = [pa.nulls(m, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-            rare_keys = distinct_keys[pair & 0xFFFFFFFF].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[pair >> 32]), *blank, pa.array(rare_keys), pa.array(count)], names)
-
-    schema = "_row long, doc_id long, held_out boolean, n_tokens long, n_known long, _base double, score double, _key long, _times long"
-    scored = staged(rows.drop("_kind").mapInArrow(read, schema), "lm-scored")
-    counted = F.coalesce(F.col("_count"), F.lit(0))
+            owner = pair >> 32
+            yield table(len(pair), _row=ids[row[owner]], _stretch=number[owner], _key=distinct_keys[pair & 0xFFFFFFFF].view(np.int64), _times=count)
+
+    kinds_of = dict.fromkeys(["score", *sums], "double") | {"held_out": "boolean"}
+    scored = staged(rows.drop("_kind").mapInArrow(read, ", ".join(f"{f} {kinds_of.get(f, 'long')}" for f in fields)), "lm-scored")
+    counted = [F.coalesce(F.col(k), F.lit(0)) for k in ("_count", *names)]
+    each = [(counted[0] > 0).cast("double"), F.log10((counted[0] + 0.1) / F.lit(below)), *_kind_odds(counted[1:], totals, F.log10)]
     others = (
-        scored.filter("_times is not null").select("_row", "_key", "_times")
-        .join(small_side(vocabulary.filter(F.col("_count") < least).select("_key", "_count"), 16), "_key", "left")
-        .groupBy("_row")
-        .agg(F.sum(F.when(counted > 0, F.col("_times")).otherwise(0)).alias("_more"), F.sum(F.col("_times") * F.log10((counted + 0.1) / F.lit(below))).alias("_rest"))
+        scored.filter("_times is not null").select("_row", "_stretch", "_key", "_times")
+        .join(small_side(vocabulary.filter(F.col("_count") < least).select("_key", "_count", *names), 96), "_key", "left")
+        .select("_row", "_stretch", *((F.col("_times") * e).alias(c) for c, e in zip(sums, each)))
+    )
+    stretches = (
+        scored.filter("_stretch is not null and _times is null").select("_row", "_stretch", *sums).unionByName(others)
+        .groupBy("_row", "_stretch").agg(*(F.sum(c).alias(c) for c in sums))
+        .groupBy("_row").agg(F.sum("_more").alias("_more"), F.sum("_rest").alias("_rest"), F.sum(_gain([F.col(k) for k in names], totals)).alias("_gain"))
     )
     end = F.log10(F.lit((ends + 0.1) / below))
-    return scored.filter("_times is null").join(others, "_row", "left").select(
+    return scored.filter("_stretch is null").drop(*sums).join(stretches, "_row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("_more", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (F.coalesce(F.round("_more").cast("long"), F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_rest", F.lit(0.0)) + end).alias("base_score"),
-        "score",
+        (F.coalesce("_rest", F.lit(0.0)) + end).alias("base_score"),
+        (F.col("score") + F.coalesce("_gain", F.lit(0.0))).alias("score"),
     )
