@@ -197,6 +197,27 @@ def test_language_scores_do_not_depend_on_which_words_every_task_holds(docs, mon
     assert np.allclose(np.array(all_frequent), np.array(scores()), rtol=1e-5)
 
 
+def test_spelling_counts_every_context_exactly():
+    """Half a million contexts keep their own counts: a byte that always follows one is all but certain."""
+    n = 500_000
+    context = np.repeat(np.arange(n, dtype=np.uint64), 2)
+    byte, times = np.tile([97, 98], n), np.tile([3, 1], n) * np.repeat(np.arange(1, n + 1), 2)
+    held = scoring.Contexts(context, byte, times)
+    seen = held.seen(context, byte.astype(np.uint64), np.zeros(2 * n))
+    assert np.array_equal(seen[:, 8], times.astype(np.float32)) and np.array_equal(seen[::2, 0], (times[::2] + times[1::2]).astype(np.float32))
+
+
+def test_spelling_does_not_depend_on_the_grouping_of_words(spark, monkeypatch):
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choices("abcdef", k=rng.randint(1, 9))) for _ in range(3000)})
+    made = [(k + 1, bytearray(w.encode()), rng.randint(0, 5)) for k, w in enumerate(words)]
+    vocabulary = spark.createDataFrame(made, "_key long, _word binary, _count long")
+    scores = lambda: [r["_spelled"] for r in scoring.spelled_words(vocabulary, 9000).orderBy("_key").collect()]
+    few = scores()
+    monkeypatch.setattr(scoring, "GROUP_BYTES", 1000)
+    assert np.allclose(few, scores(), atol=1e-4) and max(few) < 0 and sum(10 ** s for s in few) <= 1
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.repeat(F.lit("é"), (F.col("id") % 900).cast("int")).alias("html"))
     primary = archives.archived(pages)

@@ -11,38 +11,35 @@ Word frequencies differ between kinds of text, such as languages. The kinds are
 rows only. For each stretch of a text all kinds are weighed by how well they explain it, together
 with the plain model, which keeps this a probability and needs no label.
 
-What was counted over the corpus lies in tables of fixed size, so the model can be sent to every
-task whatever the corpus. A word's score depends on the word alone and is computed once per task.
+What was counted over the corpus lies in tables that grow with it and stay partitioned. A word's
+spelling depends on the word alone, so each distinct word is scored once, next to its contexts.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.staging import small_side, staged
-from wearline.llm.words import buffers, mix, portions, word_texts
+from wearline.llm.words import buffers, mix, portions, word_hashes, word_texts
 
 # Bytes each predictor looks back on; the last one looks back to the start of the word.
 ORDERS = (1, 2, 3, 5, 0)
-# Size of each predictor's table, as a power of two.
-SLOT_BITS, CHUNK = (16, 18, 20, 21, 22), 1 << 16
-FIRST = np.cumsum([0, *(1 << b for b in SLOT_BITS)])
-# Counts are kept as 16-bit logarithms, exact to a two-thousandth.
-COUNT_OF = np.expm1(np.arange(1 << 16) / 2000).astype(np.float32)
 MIXER_WORDS, STEP_WORDS, RATE, LEAN = 60_000, 512, 0.05, 0.2
 FREQUENT_WORDS = 1 << 18
 # Kinds of text told apart at most, the plain model's share, and the words weighed together.
 KINDS, PLAIN, STRETCH = 8, 0.1, 256
 END, PART = 32, 64
-KEPT_WORDS = 2_000_000
+# Bytes of distinct words that are scored together, and groups at least.
+GROUP_BYTES, LEAST_GROUPS = 2 << 20, 8
+DEPTH = np.arange(8)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bit_paths(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
-    """For every byte place and bit: the words that have it, the bit's depth, its slot for each order, and its value.
+def byte_places(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+    """For every byte place: the words that have it, the hash of what precedes it for each order, and its byte.
 
     Words longer than PART bytes are read in parts of that size, of which only the last one ends.
     """
@@ -56,94 +53,98 @@ def bit_paths(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
         inside = place < sizes[alive]
         alive = alive[inside | last[alive]]
         inside = place < sizes[alive]
-        byte = np.full(len(alive), END, np.int64)
+        byte = np.full(len(alive), END, np.uint64)
         byte[inside] = data[starts[alive[inside]] + place]
         past = history[alive]
-        base = [mix((past & np.uint64(2 ** (8 * k) - 1)) * np.uint64(8) + np.uint64(k)) for k in ORDERS[:-1]]
-        base.append(whole[alive])
-        node = np.ones(len(alive), np.uint64)
-        for bit in range(7, -1, -1):
-            one = (byte >> bit) & 1
-            step = node * np.uint64(0x9E3779B97F4A7C15)
-            slots = [
-                (((b ^ step) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - size)).astype(np.int64) + first
-                for b, size, first in zip(base, SLOT_BITS, FIRST)
-            ]
-            yield word[alive], 7 - bit, slots, one
-            node = node * np.uint64(2) + one.astype(np.uint64)
-        history[alive] = (past << np.uint64(8)) | byte.astype(np.uint64)
-        whole[alive] = mix(whole[alive] * np.uint64(0x9E3779B97F4A7C15) + byte.astype(np.uint64))
+        contexts = [mix((past & np.uint64(2 ** (8 * k) - 1)) * np.uint64(8) + np.uint64(k)) for k in ORDERS[:-1]]
+        yield word[alive], [*contexts, whole[alive]], byte
+        history[alive] = (past << np.uint64(8)) | byte
+        whole[alive] = mix(whole[alive] * _ODD + byte)
         alive, place = alive[inside], place + 1
 
 
-def _predict(counts: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """(log-odds of each predictor, gate) from each order's counts of zeros and ones."""
-    chance, odds = 0.5, []
-    for zeros, ones in counts:
-        chance = (ones + LEAN * chance) / (zeros + ones + LEAN)
-        chance = np.clip(chance, 1e-7, 1 - 1e-7)
-        odds.append(np.log(chance / (1 - chance)))
-    longest, next_ = (np.digitize(a + b, (0.5, 3, 30)) for a, b in (counts[-1], counts[-2]))
-    return np.stack(odds, 1), (depth * 4 + longest) * 4 + next_
-
-
-class BitMixer:
-    """Counted contexts and learned weights; scores words in log10."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-        self.weights = np.zeros((8 * 16, len(ORDERS)))
-        self.weights[:, -1] = 1
-        self.keys, self.known = np.zeros(0, np.uint64), np.zeros(0)
-
-    def learn(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, times: np.ndarray) -> None:
-        """Fits the weights in one pass over sample words; each bit is first taken out of the counts it is in."""
-        for a in range(0, len(starts), STEP_WORDS):
-            part = slice(a, a + STEP_WORDS)
-            for alive, depth, slots, one in bit_paths(data, starts[part], sizes[part]):
-                seen = [(np.maximum(COUNT_OF[self.counts[0][s]] - 1 + one, 0), np.maximum(COUNT_OF[self.counts[1][s]] - one, 0)) for s in slots]
-                odds, gate = _predict(seen, depth)
-                error = one - 1 / (1 + np.exp(-np.clip((odds * self.weights[gate]).sum(1), -30, 30)))
-                weight = times[part][alive]
-                step, total = np.zeros_like(self.weights), np.zeros(len(self.weights))
-                np.add.at(step, gate, (weight * error)[:, None] * odds)
-                np.add.at(total, gate, weight)
-                self.weights += RATE * step / np.maximum(total, 32)[:, None]
-
-    def _score(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(starts))
-        for alive, depth, slots, one in bit_paths(data, starts, sizes):
-            odds, gate = _predict([(COUNT_OF[self.counts[0][s]], COUNT_OF[self.counts[1][s]]) for s in slots], depth)
-            mixed = (odds * self.weights[gate]).sum(1)
-            np.subtract.at(out, alive, np.logaddexp(0, np.where(one == 1, -mixed, mixed)))
-        return out / np.log(10)
-
-    def score(self, keys: np.ndarray, column: pa.Array) -> np.ndarray:
-        """log10 probabilities of distinct words, given with their sorted hashes."""
-        if len(self.keys) + len(keys) > KEPT_WORDS:
-            self.keys, self.known = self.keys[:0], self.known[:0]
-        place = np.searchsorted(self.keys, keys)
-        new = np.ones(len(keys), bool)
-        inside = place < len(self.keys)
-        new[inside] = self.keys[place[inside]] != keys[inside]
-        if new.any():
-            data, at = buffers(column)
-            starts, sizes = at[:-1][new], np.diff(at)[new]
-            made = np.concatenate([self._score(data, starts[a : a + 32768], sizes[a : a + 32768]) for a in range(0, len(starts), 32768)])
-            self.keys, self.known = np.insert(self.keys, place[new], keys[new]), np.insert(self.known, place[new], made)
-            place = np.searchsorted(self.keys, keys)
-        return self.known[place]
+class Contexts:
+    """How often each byte followed each context, and so each bit those before it."""
+
+    def __init__(self, context: np.ndarray, byte: np.ndarray, times: np.ndarray):
+        _, rank = np.unique(context, return_inverse=True)
+        path = rank * 256 + byte
+        order = np.argsort(path)
+        path, times = path[order], times[order].astype(np.float64)
+        totals = np.zeros((len(path), 9), np.float32)
+        for depth in range(9 if len(path) else 0):
+            node = path >> (8 - depth)
+            first = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
+            totals[:, depth] = np.repeat(np.add.reduceat(times, first), np.diff(np.append(first, len(node))))
+        keys = mix(context[order] + byte[order].astype(np.uint64) * _ODD)
+        order = np.argsort(keys)
+        self.keys, self.totals = keys[order], totals[order]
+
+    def seen(self, context: np.ndarray, byte: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Times that each byte's first 0 to 8 bits followed its context; one not held stands in its own word only."""
+        keys = mix(context + byte * _ODD)
+        out = np.repeat(own.astype(np.float32)[:, None], 9, axis=1)
+        if len(self.keys):
+            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            found = self.keys[place] == keys
+            out[found] = self.totals[place[found]]
+        return out
+
+
+def _predict(seen: list[np.ndarray], without: int) -> tuple[np.ndarray, np.ndarray]:
+    """(log-odds of the true bit by each predictor, gate) of all bits of a byte; ``without`` of its own times."""
+    yes = no = np.float32(0.5)
+    odds, sums = [], []
+    for total in seen:
+        other, taken = total[:, :-1] - total[:, 1:], np.maximum(total[:, 1:] - without, 0)
+        sums.append(taken + other)
+        yes, no = (np.maximum((n + LEAN * chance) / (sums[-1] + LEAN), 1e-7) for n, chance in ((taken, yes), (other, no)))
+        odds.append(np.log(yes / no))
+    longest, next_ = (sum((n >= least).astype(np.int64) for least in (0.5, 3, 30)) for n in (sums[-1], sums[-2]))
+    return np.stack(odds, 2), (DEPTH * 4 + longest) * 4 + next_
+
+
+def learned_weights(contexts: Contexts, words: pa.Array, own: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights from one pass over sample words; each bit is first taken out of the counts it is in."""
+    weights = np.zeros((8 * 16, len(ORDERS)))
+    weights[:, -1] = 1
+    data, at = buffers(words)
+    for a in range(0, len(words), STEP_WORDS):
+        part = slice(a, a + STEP_WORDS)
+        for word, before, byte in byte_places(data, at[:-1][part], np.diff(at)[part]):
+            odds, gate = _predict([contexts.seen(c, byte, own[part][word]) for c in before], 1)
+            error = 1 / (1 + np.exp(np.clip((odds * weights[gate]).sum(2), -30, 30)))
+            times = np.repeat(weight[part][word][:, None], 8, axis=1)
+            step, total = np.zeros_like(weights), np.zeros(len(weights))
+            np.add.at(step, gate, (times * error)[:, :, None] * odds)
+            np.add.at(total, gate, times)
+            weights += RATE * step / np.maximum(total, 32)[:, None]
+    return weights
+
+
+def spelled(contexts: Contexts, weights: np.ndarray, words: pa.Array, own: np.ndarray) -> np.ndarray:
+    """log10 probabilities of words, spelled bit by bit."""
+    data, at = buffers(words)
+    out = np.zeros(len(words))
+    weights = weights.astype(np.float32)
+    for a in range(0, len(words), 32768):
+        part = slice(a, a + 32768)
+        for word, before, byte in byte_places(data, at[:-1][part], np.diff(at)[part]):
+            odds, gate = _predict([contexts.seen(c, byte, own[part][word]) for c in before], 0)
+            mixed = np.einsum("ijk,ijk->ij", odds, weights[gate])
+            np.subtract.at(out, a + word, np.logaddexp(0, -mixed).sum(1))
+    return out / np.log(10)
 
 
 def _vocabulary(batches):
-    """Words of a task's texts with their counts, by kind of text."""
+    """Words of a task's texts with their counts, by kind of text; KINDS + 1 stands for held-out texts."""
     for batch in portions(batches, 0, 12 << 20):
         if batch.num_rows:
             keys, words, _, back, at = word_texts(batch.column(0))
             kind = np.repeat(batch.column(1).to_numpy(), np.diff(at))
-            pair, times = np.unique(back * (KINDS + 1) + kind, return_counts=True)
-            word = pair // (KINDS + 1)
-            columns = [pa.array(keys.view(np.int64)[word]), words.take(pa.array(word)), pa.array(pair % (KINDS + 1)), pa.array(times)]
+            pair, times = np.unique(back * (KINDS + 2) + kind, return_counts=True)
+            word = pair // (KINDS + 2)
+            columns = [pa.array(keys.view(np.int64)[word]), words.take(pa.array(word)), pa.array(pair % (KINDS + 2)), pa.array(times)]
             yield pa.RecordBatch.from_arrays(columns, ["_key", "_word", "_kind", "_times"])
 
 
@@ -173,23 +174,78 @@ def _gain(odds: list[Column], totals: np.ndarray) -> Column:
 
 
 def _context_counts(batches):
-    """A task's bit counts, added up over its words, in pieces of CHUNK slots."""
-    counts = np.zeros((2, FIRST[-1]), np.float32)
-    for batch in batches:
-        data, at = buffers(batch.column(0))
-        times = batch.column(1).to_numpy().astype(np.float32)
-        for a in range(0, len(batch), 65536):
-            for alive, _, slots, one in bit_paths(data, at[:-1][a : a + 65536], np.diff(at)[a : a + 65536]):
-                for s in slots:
-                    np.add.at(counts, (one, s), times[a : a + 65536][alive])
-    flat = counts.reshape(-1, CHUNK)
-    full = np.flatnonzero(flat.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array([flat[i].tobytes() for i in full], pa.binary())], ["_chunk", "_counts"])
+    """Bytes that follow each context in a task's words: how often, at how many places, and in which group of words."""
+    for batch in portions(batches, 1, 1 << 20):
+        data, at = buffers(batch.column(1))
+        groups, counts = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+        for group in np.unique(groups):
+            mine = np.flatnonzero(groups == group)
+            places = list(byte_places(data, at[:-1][mine], np.diff(at)[mine]))
+            word, byte = (np.concatenate([p[k] for p in places]) for k in (0, 2))
+            times = counts[mine][word] if group >= 0 else np.zeros(len(word))
+            for order in range(len(ORDERS)):
+                context, rank = np.unique(np.concatenate([p[1][order] for p in places]), return_inverse=True)
+                pair, back, n = np.unique(rank * 256 + byte.astype(np.int64), return_inverse=True, return_counts=True)
+                total = np.bincount(back, times, len(pair)).astype(np.int64)
+                columns = [np.full(len(pair), group), context[pair >> 8].view(np.int64), pair & 255, total, n if group >= 0 else 0 * n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_group", "_context", "_byte", "_times", "_places"])
+
+
+def _held(table: pa.Table) -> Contexts:
+    """The contexts that were sent to a group of words."""
+    table = table.combine_chunks()
+    context = table["_context"].to_numpy().view(np.uint64)
+    follow = table["_follow"].combine_chunks()
+    sizes = follow.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) if len(table) else np.zeros(0, np.int64)
+    entries = follow.flatten()
+    return Contexts(np.repeat(context, sizes), entries.field("_byte").to_numpy(), entries.field("_times").to_numpy())
+
+
+def spelled_words(vocabulary: DataFrame, tokens: int) -> DataFrame:
+    """``vocabulary`` with the column _spelled, log10 of each word's probability, in place of _word.
+
+    Every context is counted exactly, however many there are: they stay a partitioned table, and each
+    group of words is sent those that its words have in common with others.
+    """
+    size = vocabulary.agg(F.coalesce(F.sum(F.octet_length("_word")), F.lit(0))).first()[0]
+    groups = max(LEAST_GROUPS, -(-size // GROUP_BYTES))
+    chance = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) / float(1 << 30)
+    expected = F.col("_count") * (MIXER_WORDS / max(1, tokens))
+    grouped = vocabulary.withColumn("_group", F.pmod(F.xxhash64("_key", F.lit(2)), F.lit(groups)))
+    sample = vocabulary.filter((F.col("_count") > 0) & (expected >= chance)).withColumn("_group", F.lit(-1).cast("long"))
+    counts = (
+        grouped.unionByName(sample).select("_group", "_word", "_count").repartition(groups, "_group")
+        .mapInArrow(_context_counts, "_group long, _context long, _byte long, _times long, _places long")
+    )
+    contexts = staged(
+        counts.repartition("_context")
+        .groupBy("_context", "_byte").agg(F.sum("_times").alias("_times"), F.sum("_places").alias("_places"), F.collect_set("_group").alias("_groups"))
+        .groupBy("_context").agg(
+            F.sum("_places").alias("_places"),
+            F.array_distinct(F.flatten(F.collect_list("_groups"))).alias("_groups"),
+            F.collect_list(F.struct("_byte", "_times")).alias("_follow"),
+        )
+        .filter("_places > 1").select(F.explode("_groups").alias("_group"), "_context", "_follow"),
+        "lm-contexts",
+    )
+
+    def learn(words: pa.Table, held: pa.Table) -> pa.Table:
+        words = words.sort_by("_order").combine_chunks()
+        made = learned_weights(_held(held), words["_word"].combine_chunks(), words["_count"].to_numpy(), words["_weight"].to_numpy())
+        return pa.table({"_weights": pa.array([made.ravel().tolist()], pa.list_(pa.float64()))})
+
+    read = sample.select("_group", "_word", "_count", F.greatest(expected, F.lit(1.0)).alias("_weight"), F.xxhash64("_key", F.lit(1)).alias("_order"))
+    found = read.groupBy("_group").cogroup(contexts.filter("_group = -1").groupBy("_group")).applyInArrow(learn, "_weights array<double>").first()
+    weights = np.array(found[0]).reshape(-1, len(ORDERS)) if found else np.eye(len(ORDERS))[[-1] * 128]
+
+    kept = [c for c in vocabulary.columns if c != "_word"]
 
+    def score(words: pa.Table, held: pa.Table) -> pa.Table:
+        column = words["_word"].combine_chunks()
+        return words.select(kept).append_column("_spelled", pa.array(spelled(_held(held), weights, column, words["_count"].to_numpy())))
 
-def _add_up(group: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(c, np.float32) for c in group["_counts"]], axis=0, dtype=np.float32)
-    return pd.DataFrame({"_chunk": group["_chunk"].iloc[:1], "_counts": [np.rint(np.log1p(total) * 2000).astype(np.uint16).tobytes()]})
+    schema = ", ".join(f"{c} long" for c in kept) + ", _spelled double"
+    return staged(grouped.groupBy("_group").cogroup(contexts.filter("_group >= 0").groupBy("_group")).applyInArrow(score, schema), "lm-words")
 
 
 def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> DataFrame:
@@ -213,76 +269,61 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         number = F.when(F.col("_kind").eqNullSafe(F.lit(r[0])), k).otherwise(number)
     by_kind = [F.sum(F.when(F.col("_kind") == k, F.col("_times")).otherwise(0)).alias(f"_k{k}") for k in range(KINDS + 1)]
     vocabulary = staged(
-        training.select("_data", number.cast("long").alias("_kind"))
+        rows.select("_data", F.when(F.col("held_out"), KINDS + 1).otherwise(number).cast("long").alias("_kind"))
         .mapInArrow(_vocabulary, "_key long, _word binary, _kind long, _times long")
-        .groupBy("_key", "_word").agg(F.sum("_times").alias("_count"), *by_kind),
+        .groupBy("_key", "_word").agg(F.sum(F.when(F.col("_kind") <= KINDS, F.col("_times")).otherwise(0)).alias("_count"), *by_kind),
         "lm-vocabulary",
     )
-    words, distinct = vocabulary.agg(F.coalesce(F.sum("_count"), F.lit(0)), F.count(F.lit(1))).first()
+    words, distinct = vocabulary.agg(F.coalesce(F.sum("_count"), F.lit(0)), F.count_if(F.col("_count") > 0)).first()
     ends = training.count()
     tokens, kinds = words + ends, distinct + (ends > 0)
 
-    tasks = max(4, -(-distinct // 4_000_000))
-    both = vocabulary.select("_key", "_word", "_count").unionByName(docs.sparkSession.createDataFrame([(0, bytearray(), ends)], "_key long, _word binary, _count long"))
-    parts = (
-        both.select("_word", "_count").repartition(tasks)
-        .mapInArrow(_context_counts, "_chunk long, _counts binary")
-        .groupBy("_chunk").applyInPandas(_add_up, "_chunk long, _counts binary")
-    )
-    counts = np.zeros((2 * FIRST[-1] // CHUNK, CHUNK), np.uint16)
-    for chunk, part in parts.toLocalIterator():
-        counts[chunk] = np.frombuffer(part, np.uint16)
-    model = BitMixer(counts.reshape(2, -1))
-    chance = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) / float(1 << 30)
-    expected = F.col("_count") * (MIXER_WORDS / max(1, words))
-    sample = vocabulary.filter(expected >= chance).select("_word", F.greatest(expected, F.lit(1.0)).alias("n"), F.xxhash64("_key", F.lit(1)).alias("o")).toPandas()
-    if len(sample):
-        sample = sample.sort_values("o")
-        data, at = buffers(pa.array([bytes(w) for w in sample["_word"]], pa.binary()))
-        model.learn(data, at[:-1], np.diff(at), sample["n"].to_numpy())
-
-    by_count = sorted(((r["_count"], r["n"]) for r in vocabulary.groupBy("_count").agg(F.count(F.lit(1)).alias("n")).collect()), reverse=True)
+    names = [f"_k{k}" for k in range(KINDS + 1)]
+    totals = np.array(vocabulary.agg(*(F.coalesce(F.sum(k), F.lit(0)) for k in names)).first(), np.float64)
+    # The end of a text is spelled as a word without letters; no word has its key.
+    end_word = docs.sparkSession.range(1).select(F.lit(0).cast("long").alias("_key"), F.lit("").cast("binary").alias("_word"), F.lit(ends).cast("long").alias("_count"), *(F.lit(0).cast("long").alias(k) for k in names))
+    vocabulary = spelled_words(vocabulary.unionByName(end_word), tokens)
+    closing = vocabulary.filter("_key = 0").first()["_spelled"]
+
+    by_count = sorted(((r["_count"], r["n"]) for r in vocabulary.filter("_count > 0").groupBy("_count").agg(F.count(F.lit(1)).alias("n")).collect()), reverse=True)
     least, room = 1 << 62, FREQUENT_WORDS
     for count, n in by_count:
         if n > room:
             break
         least, room = count, room - n
-    names = [f"_k{k}" for k in range(KINDS + 1)]
-    totals = np.array(vocabulary.agg(*(F.coalesce(F.sum(k), F.lit(0)) for k in names)).first(), np.float64)
-    frequent = vocabulary.filter(F.col("_count") >= least).drop("_word").toPandas()
+    frequent = vocabulary.filter(F.col("_count") >= least).toPandas()
     keys = frequent["_key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     odds = np.stack(_kind_odds([frequent[k].to_numpy(np.float64)[order] for k in names], totals), axis=1)
-    known_words = (keys[order], frequent["_count"].to_numpy(np.int64)[order], odds.astype(np.float32))
-    shared = docs.sparkSession.sparkContext.broadcast((model, *known_words))
+    known_words = (keys[order], frequent["_count"].to_numpy(np.int64)[order], frequent["_spelled"].to_numpy(np.float64)[order], odds.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(known_words)
     below = tokens + 0.1 * (kinds + 1)
 
-    sums = ["_more", "_rest", *names]
-    fields = ["_row", "doc_id", "held_out", "n_tokens", "score", "_stretch", *sums, "_key", "_times"]
+    sums = ["_more", "_rest", "_spelled", *names]
+    fields = ["_row", "doc_id", "held_out", "n_tokens", "_stretch", *sums, "_key", "_times"]
 
     def read(batches):
         import uuid
 
-        mixer, known, times, odds = shared.value
-        closing = mixer.score(mix(np.zeros(1, np.uint64)), pa.array([b""], pa.binary()))[0]
+        known, times, spellings, odds = shared.value
 
         def table(n: int, **columns) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(columns[f.name]) if f.name in columns else pa.nulls(n, f.type) for f in layout], schema=layout)
 
-        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_(), "score": pa.float64()} | dict.fromkeys(sums, pa.float64())
+        kinds = {"doc_id": pa.int64(), "held_out": pa.bool_()} | dict.fromkeys(sums, pa.float64())
         layout = pa.schema([(f, kinds.get(f, pa.int64())) for f in fields])
         for batch in portions(batches, 2):
             n = len(batch)
-            distinct_keys, texts, _, back, at = word_texts(batch.column(2))
+            hashes, at = word_hashes(batch.column(2))
+            distinct_keys, back = np.unique(hashes, return_inverse=True)
             place = np.minimum(np.searchsorted(known, distinct_keys), max(0, len(known) - 1))
             found = known[place] == distinct_keys if len(known) else np.zeros(len(distinct_keys), bool)
             facts = np.zeros((len(distinct_keys), len(sums)))
             facts[found, 0] = 1
             facts[found, 1] = np.log10((times[place[found]] + 0.1) / below)
-            facts[found, 2:] = odds[place[found]]
-            spelled = np.diff(np.concatenate(([0], np.cumsum(mixer.score(distinct_keys, texts)[back])))[at])
+            facts[found, 2], facts[found, 3:] = spellings[place[found]], odds[place[found]]
             ids = (uuid.uuid4().int >> 66 & ~0xFFFFFFFF) + np.arange(n)
-            yield table(n, _row=ids, doc_id=batch.column(0), held_out=batch.column(1), n_tokens=np.diff(at) + 1, score=spelled + closing)
+            yield table(n, _row=ids, doc_id=batch.column(0), held_out=batch.column(1), n_tokens=np.diff(at) + 1)
             row, number, starts = _stretches(at)
             if not len(row):
                 continue
@@ -294,19 +335,19 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
             owner = pair >> 32
             yield table(len(pair), _row=ids[row[owner]], _stretch=number[owner], _key=distinct_keys[pair & 0xFFFFFFFF].view(np.int64), _times=count)
 
-    kinds_of = dict.fromkeys(["score", *sums], "double") | {"held_out": "boolean"}
+    kinds_of = dict.fromkeys(sums, "double") | {"held_out": "boolean"}
     scored = staged(rows.drop("_kind").mapInArrow(read, ", ".join(f"{f} {kinds_of.get(f, 'long')}" for f in fields)), "lm-scored")
     counted = [F.coalesce(F.col(k), F.lit(0)) for k in ("_count", *names)]
-    each = [(counted[0] > 0).cast("double"), F.log10((counted[0] + 0.1) / F.lit(below)), *_kind_odds(counted[1:], totals, F.log10)]
+    each = [(counted[0] > 0).cast("double"), F.log10((counted[0] + 0.1) / F.lit(below)), F.col("_spelled"), *_kind_odds(counted[1:], totals, F.log10)]
     others = (
         scored.filter("_times is not null").select("_row", "_stretch", "_key", "_times")
-        .join(small_side(vocabulary.filter(F.col("_count") < least).select("_key", "_count", *names), 96), "_key", "left")
+        .join(small_side(vocabulary.filter(F.col("_count") < least).select("_key", "_count", "_spelled", *names), 104), "_key", "left")
         .select("_row", "_stretch", *((F.col("_times") * e).alias(c) for c, e in zip(sums, each)))
     )
     stretches = (
         scored.filter("_stretch is not null and _times is null").select("_row", "_stretch", *sums).unionByName(others)
         .groupBy("_row", "_stretch").agg(*(F.sum(c).alias(c) for c in sums))
-        .groupBy("_row").agg(F.sum("_more").alias("_more"), F.sum("_rest").alias("_rest"), F.sum(_gain([F.col(k) for k in names], totals)).alias("_gain"))
+        .groupBy("_row").agg(F.sum("_more").alias("_more"), F.sum("_rest").alias("_rest"), F.sum(F.col("_spelled") + _gain([F.col(k) for k in names], totals)).alias("_score"))
     )
     end = F.log10(F.lit((ends + 0.1) / below))
     return scored.filter("_stretch is null").drop(*sums).join(stretches, "_row", "left").select(
@@ -316,5 +357,5 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         (F.coalesce(F.round("_more").cast("long"), F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.coalesce("_rest", F.lit(0.0)) + end).alias("base_score"),
-        (F.col("score") + F.coalesce("_gain", F.lit(0.0))).alias("score"),
+        (F.coalesce("_score", F.lit(0.0)) + closing).alias("score"),
     )
