@@ -173,6 +173,12 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(500, 801) if i != 800) and scores[800] < 0.5
 
 
+def test_long_clauses_are_read_from_their_start():
+    """The insult is a made-up word; it is meant for somebody named 4,000 letters before."""
+    found = toxicity.Grammar(["zorgen"]).findings("they left. you " + "and so on " * 400 + "zorgen. zorgen")
+    assert dict(zip(toxicity.FINDINGS, found)) == dict.fromkeys(toxicity.FINDINGS, 0) | {"insult_at_target": 1, "insult": 1}
+
+
 def test_language_scores(docs, rows):
     got = scoring.score_documents(docs, F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))).collect()
     held = lambda r: r[0] is not None and r[0] % 5 == 0

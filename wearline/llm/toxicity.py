@@ -35,7 +35,8 @@ TOXIC_ROWS, CLEAN_ROWS = 4_000, 12_000
 LEAST_CONTEXTS = 4
 THRESHOLD = 0.7
 WORD = re.compile(r"[^\W\d_]+")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+CLAUSE_ENDS = ".!?;:\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 
 def composed() -> dict[tuple[tuple[int, int, int], int], tuple[tuple[int, int, int], int | None]]:
@@ -85,7 +86,7 @@ class Grammar:
             start = end - size + 1
             if start < done or start and text[start - 1].isalpha():
                 continue
-            begin = max((m.end() for m in CLAUSE_END.finditer(text, max(done, start - 2000), start)), default=max(done, start - 2000))
+            begin = max(done, *(text.rfind(mark, done, start) + 1 for mark in CLAUSE_ENDS))
             stop = CLAUSE_END.search(text, start)
             done = stop.end() if stop else len(text)
             state = (0, 0, 0)
