@@ -162,6 +162,14 @@ def test_grammar_reads_clauses():
     assert name("I will hurt you") == {"threat"} and not name(None) and not name("unidiotic")
 
 
+def test_one_near_copy_stays_without_ids_or_with_repeated_ones(spark):
+    """Two made-up texts in copies that differ in the last word: without ids, and all with one id."""
+    texts = [[" ".join(f"{a}{k}" for k in range(60)) + f" end{n}" for n in range(3)] for a in "xy"]
+    made = [(None, t) for t in texts[0]] + [(4, t) for t in texts[1]]
+    got = near.near_duplicates(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["kept"]) for r in got) == [(i, k) for i in (0, 4) for k in (False, False, True)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Insults here are made-up words; clean texts hold none."""
     rng = random.Random(1)

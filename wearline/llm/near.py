@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     Documents link when their sets of ``width``-word shingles have 100 * intersection >= percent *
     union; component_id is the least doc_id reachable, and that document is kept. Texts without
-    words link with nothing, not even each other. Of rows that repeat a kept doc_id all are marked.
+    words link with nothing, not even each other. If several texts have the least doc_id, or none has
+    any, the one with the least hash is kept; rows that repeat both its id and its text are all marked.
 
     1. Equal sets collapse into one node; all later work is on distinct sets.
     2. Universal hash minima in bands give buckets; inside a bucket the signatures gather sets that
@@ -208,7 +209,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     filled = sketched.filter("n_shingles > 0")
     nodes = staged(
         filled.groupBy("_node").agg(
-            F.min("doc_id").alias("_least"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("_none"), F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"))).alias("_least"),
             F.min(F.struct(F.col("_text").alias("_hash"), F.col("doc_id").alias("_from"))).alias("_sample"),
             F.min("_minima").alias("_minima"),
         ),
@@ -249,10 +250,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         "_node", F.coalesce("root", "_node").alias("_root"), "_least"
     )
     joined = staged(joined, "near-roots")
-    least = joined.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    class_of = staged(joined.join(least, "_root").select("_node", "component_id"), "near-classes")
-    linked = filled.join(small_side(class_of, 24), "_node").select("doc_id", "n_shingles", "component_id", "_text")
-    empty = sketched.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "_text")
-    return linked.unionByName(empty).select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "_text"
-    )
+    least = joined.groupBy("_root").agg(F.min("_least").alias("_keep"))
+    class_of = staged(joined.join(least, "_root").select("_node", F.col("_keep._id").alias("component_id"), F.col("_keep._hash").alias("_kept_text")), "near-classes")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("_text") == F.col("_kept_text"))
+    linked = filled.join(small_side(class_of, 32), "_node").select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "_text")
+    empty = sketched.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), "_text")
+    return linked.unionByName(empty)
