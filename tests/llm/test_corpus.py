@@ -232,6 +232,19 @@ def test_spelling_does_not_depend_on_the_grouping_of_words(spark, monkeypatch):
     assert np.allclose(few, scores(), atol=1e-4) and max(few) < 0 and sum(10 ** s for s in few) <= 1
 
 
+def test_offsets_when_one_id_or_none_has_most_pages(spark):
+    page = F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, 7)
+    pages = spark.range(2000).select(page.alias("page_id"), F.lit("http://a.example/").alias("url"), F.col("id").cast("string").alias("html"))
+    got = archives.archived(pages)
+    at = defaultdict(int)
+    for r in sorted(got.collect(), key=lambda r: (r["archive"], r["page_id"] or 0, r["digest"])):
+        assert r["offset"] == at[r["archive"]]
+        at[r["archive"]] += r["length"]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    over_records = [line for line in plan.splitlines() if "Window [" in line and "digest" in line]
+    assert len(over_records) == 1 and "_part" in over_records[0]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.repeat(F.lit("é"), (F.col("id") % 900).cast("int")).alias("html"))
     primary = archives.archived(pages)

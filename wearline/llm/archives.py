@@ -31,7 +31,8 @@ def archived(pages: DataFrame) -> DataFrame:
     """page_id, archive, offset, length and digest of each page's record, in archives of 10,000 page ids.
 
     Offsets follow page_id, then the digest. Pages with a null id lie in archive -1. Only lengths and
-    digests are shuffled.
+    digests are shuffled. Lengths are first summed by page_id and the digest's first byte, so that an
+    archive's running sum has a bounded number of rows even if one id, or none, has most pages.
     """
     record = warc_record(F.col("url"), F.col("html"))
     sized = pages.select(
@@ -40,8 +41,13 @@ def archived(pages: DataFrame) -> DataFrame:
         F.octet_length(record).cast("long").alias("length"),
         F.sha2(record, 256).alias("digest"),
     )
-    before = Window.partitionBy("archive").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return sized.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    sized = staged(sized.withColumn("_part", F.substring("digest", 1, 2)), "archive-records")
+    earlier = lambda by, order: F.coalesce(F.sum("length").over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = sized.groupBy("archive", "page_id", "_part").agg(F.sum("length").alias("length"))
+    parts = parts.select(F.col("archive").alias("_a"), F.col("page_id").alias("_id"), F.col("_part").alias("_p"), earlier(["archive"], ["page_id", "_part"]).alias("_start"))
+    same = (F.col("archive") == F.col("_a")) & F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("_part") == F.col("_p"))
+    inside = earlier(["archive", "page_id", "_part"], ["digest"])
+    return sized.join(parts, same).withColumn("offset", F.col("_start") + inside).drop("_a", "_id", "_p", "_part", "_start")
 
 
 def fixity_tree(records: DataFrame) -> list[DataFrame]:
