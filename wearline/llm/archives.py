@@ -27,19 +27,26 @@ def warc_record(url: Column, payload: Column) -> Column:
     return F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
 
 
-def archived(pages: DataFrame) -> DataFrame:
+def fixity(record: Column) -> tuple[Column, Column]:
+    """Length and digest of a record's bytes."""
+    return F.octet_length(record).cast("long"), F.sha2(record, 256)
+
+
+def archived(pages: DataFrame, *more: Column) -> DataFrame:
     """page_id, archive, offset, length and digest of each page's record, in archives of 10,000 page ids.
 
     Offsets follow page_id, then the digest. Pages with a null id lie in archive -1. Only lengths and
     digests are shuffled. Lengths are first summed by page_id and the digest's first byte, so that an
     archive's running sum has a bounded number of rows even if one id, or none, has most pages.
+    ``more`` are further columns to keep with each record.
     """
-    record = warc_record(F.col("url"), F.col("html"))
+    length, digest = fixity(warc_record(F.col("url"), F.col("html")))
     sized = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.floor(F.col("page_id") / PAGES_PER_ARCHIVE), F.lit(-1)).cast("long").alias("archive"),
-        F.octet_length(record).cast("long").alias("length"),
-        F.sha2(record, 256).alias("digest"),
+        length.alias("length"),
+        digest.alias("digest"),
+        *more,
     )
     sized = staged(sized.withColumn("_part", F.substring("digest", 1, 2)), "archive-records")
     earlier = lambda by, order: F.coalesce(F.sum("length").over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
