@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer compiled, as texts need it, into a counting transducer.
+"""A byte-level BPE tokenizer as a counting transducer over segments of text.
 
 Such a tokenizer never joins a visible character to white space that follows it, so after every
 visible character before white space it is back in its start state. These positions cut a text
@@ -8,8 +8,8 @@ is the pair (start, tokens emitted). State maps compose by adding their counts,
 associative, so the counts of all prefixes of a batch are one prefix sum, and a text's count is the
 difference of two of them.
 
-Transitions are deterministic and are compiled on first use: the distinct segments of a batch are
-looked up by hash, and only those not met before are tokenized. The table starts afresh when it
+There are no states inside a segment: its tokens come from the tokenizer library on first use. The
+distinct segments of a batch are looked up by hash, and only those not met before are tokenized. The table starts afresh when it
 holds ``MOST_SEGMENTS``, which bounds memory and changes no result.
 """
 
