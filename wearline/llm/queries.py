@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import exact, hamming, mixing, near, packing, scoring, sharding, tokens, toxicity
+from wearline.llm import alignment, exact, hamming, mixing, near, packing, passages, scoring, sharding, tokens, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -18,6 +19,16 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(path: str | None = None) -> bytes:
+    """A sentence-piece model file; by default PIECE_MODEL in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        return file.read()
+
+
+def _hex_digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 def remainder(doc_id: Column, n: int) -> Column:
     """crc32 of the id as text, modulo ``n``; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % n
@@ -77,3 +88,16 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every document's pieces in sequences of 1,024 tokens."""
     return packing.pack(_documents(spark, sf_dir), tokenizer_json())
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual that is."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(_hex_digest(groups))
+    aligned = alignment.align_documents(_documents(spark, sf_dir), tokenizer_json(), piece_model(), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def unrepeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that every document loses because 13 of them in a row stand in an earlier one."""
+    kept = passages.remove_repeated_passages(_documents(spark, sf_dir))
+    return kept.select("doc_id", "n_words", "n_removed", _hex_digest(F.col("text")).alias("kept_sha256"))
