@@ -197,10 +197,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         _suspects(width, slices, SLICE), "_block long, _first long, _second long, _least long, _most long"
     )
     earliest = F.min("_least").over(Window.partitionBy("_first", "_second"))
-    repeats = staged(
-        suspects.withColumn("_earliest", earliest).filter("_most > _earliest").select("_block", "_first", "_second", "_earliest"),
-        "repeated-windows",
-    )
+    # Not written in between: both steps over the blocks then read one shuffle of the texts.
+    repeats = suspects.withColumn("_earliest", earliest).filter("_most > _earliest").select("_block", "_first", "_second", "_earliest")
     return by_block.cogroup(repeats.groupBy("_block")).applyInArrow(
         _without(width), "doc_id long, n_words long, n_removed long, text string"
     )
