@@ -191,7 +191,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     blocks, slices = -(-size // BLOCK_BYTES) + 1, -(-size // SLICE) + 1
     texts = texts.withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     by_block = texts.groupBy("_block")
-    parts = staged(by_block.applyInArrow(_sketch(width, slices, SLICE), "_block long, _slice long, _cells binary, _again binary"), "sketch-parts")
+    parts = by_block.applyInArrow(_sketch(width, slices, SLICE), "_block long, _slice long, _cells binary, _again binary")
     answers = staged(parts.groupBy("_slice").applyInArrow(_counted(SLICE), "_block long, _slice long, _bits binary"), "sketch-answers")
     suspects = by_block.cogroup(answers.groupBy("_block")).applyInArrow(
         _suspects(width, slices, SLICE), "_block long, _first long, _second long, _least long, _most long"
