@@ -533,3 +533,43 @@ def line_daily_health_job(spark, data_dir):
     from wearline.operators.status import line_daily_health
 
     return line_daily_health(health_readings(shared_clean(spark, data_dir)), current_runs(spark, data_dir))
+
+
+# --- reliability, downtime and stored tables --------------------------------------------
+
+
+def point_in_time_inputs_job(spark, data_dir):
+    from wearline.operators.hindsight import point_in_time_inputs
+
+    return point_in_time_inputs(forecasts(spark, data_dir), raw_telemetry(spark, data_dir), clean(spark, data_dir))
+
+
+def tool_survival_curve_job(spark, data_dir):
+    from wearline.operators.reliability import tool_survival_curve
+
+    return tool_survival_curve(last_cycles(spark, data_dir), current_runs(spark, data_dir))
+
+
+def tool_wear_curve_fit_job(spark, data_dir):
+    from wearline.operators.reliability import tool_wear_curve_fit
+
+    return tool_wear_curve_fit(clean(spark, data_dir), current_runs(spark, data_dir), last_cycles(spark, data_dir))
+
+
+def machine_oee_observed_job(spark, data_dir):
+    from wearline.operators.downtime import machine_oee_observed
+
+    scenarios, stops = (read_table(spark, data_dir, name) for name in ("plant_scenarios", "machine_stops"))
+    return machine_oee_observed(scenarios, current_runs(spark, data_dir), stops)
+
+
+def fleet_refresh_job(spark, data_dir):
+    """Refresh the tables stored for this data folder; they stay under the checkpoint folder between runs."""
+    import hashlib
+
+    from wearline.plans.refresh import TableStore, refresh_fleet
+    from wearline.session import checkpoint_dir
+
+    folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = TableStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/fleet-tables/{folder}")
+    return refresh_fleet(store, raw_telemetry(spark, data_dir), read_table(spark, data_dir, "tool_runs"), forecasts(spark, data_dir))

@@ -77,6 +77,18 @@ RUL_FORECASTS = _struct(
     ]
 )
 
+MACHINE_STOPS = _struct(
+    [
+        ("stop_id", _L),
+        ("machine_code", _S),
+        ("line_id", _L),
+        ("unit_id", _L),
+        ("stopped_at", _TS),
+        ("resumed_at", _TS),
+        ("cause", _S),
+    ]
+)
+
 # Plant assumptions in table order, with the defaults a null value stands for.
 SCENARIO_DEFAULTS = {
     "shift_hours_per_day": 8.0,
@@ -121,6 +133,7 @@ TABLE_SCHEMAS = {
     "telemetry": TELEMETRY,
     "tool_runs": TOOL_RUNS,
     "rul_forecasts": RUL_FORECASTS,
+    "machine_stops": MACHINE_STOPS,
     "plant_scenarios": PLANT_SCENARIOS,
     "model_trees": MODEL_TREES,
 }

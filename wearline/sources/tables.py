@@ -1,8 +1,12 @@
-"""Parquet table reads with declared schemas."""
+"""Parquet table reads with declared schemas, and stacking of separate deliveries."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearline.schemas import TABLE_SCHEMAS
 
@@ -24,14 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
-    """Stack several deliveries of one table (per machine, per day...) in a single scan.
+def stack_deliveries(deliveries: list[DataFrame], schema: StructType) -> DataFrame:
+    """All rows of separately delivered tables, matched to the declared columns by name.
 
-    One multi-path read keeps duplicates and lets Spark plan all files together,
-    rather than a chain of unions.
+    Columns may stand in any order; one that a delivery lacks is null on its rows, one that is not
+    declared is left out. Nothing is cleaned or dropped: repeats and corrections stay.
     """
-    reader = spark.read
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    if not deliveries:
+        raise ValueError("no deliveries to stack")
+
+    def conformed(table: DataFrame) -> DataFrame:
+        held = {c.lower() for c in table.columns}
+        return table.select(
+            *[(F.col(f.name) if f.name.lower() in held else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+
+    return reduce(DataFrame.union, map(conformed, deliveries))
