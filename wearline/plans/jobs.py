@@ -395,13 +395,10 @@ def bounded_sample_job(spark, data_dir):
     return bounded_sample(feats.join(test.select("unit_id"), "unit_id", "left_semi"))
 
 
-_TRAINED: dict = {}
-
-
 def model_folder(spark, data_dir) -> str:
     """Folder of the models fitted on one input: under the checkpoint folder, named by the input
-    files (path, size and time of change) and the training configuration, so new data or a changed
-    search never loads stale models."""
+    files (path, size and time of change) and the search, so new data or a changed search never loads
+    stale models."""
     import hashlib
 
     from wearline.plans import training
@@ -412,85 +409,72 @@ def model_folder(spark, data_dir) -> str:
         F.xxhash64(meta["file_path"], meta["file_size"], meta["file_modification_time"]).alias("file")
     ).distinct()
     state = files.agg(F.count(F.lit(1)), F.bit_xor("file")).first()
-    config = (training.RUL_GRID, training.STATE_GRID, training.RUL_CANDIDATES, training.STATE_CANDIDATES, training.SEED)
-    digest = hashlib.sha1(repr((data_dir, tuple(state), config)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(repr((data_dir, tuple(state), training.SEARCHES, training.SEED)).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark).rstrip('/')}/wearline-models/{digest}"
 
 
-def _model_session(spark, data_dir):
-    """The persisted feature table and the models fitted on it (loaded, or fitted and saved)."""
-    from pyspark import StorageLevel
-
-    from wearline.plans.training import fit_or_load
+def trained_models(spark, data_dir):
+    """Models of the folder's data: loaded from the model folder, or searched, fitted and kept there."""
+    from wearline.plans.training import FleetModels
 
-    folder = model_folder(spark, data_dir)
-    key = (id(spark.sparkContext), folder)
-    if key not in _TRAINED:
-        feats = features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-        _TRAINED[key] = (feats, fit_or_load(spark, feats, folder))
-    return _TRAINED[key]
+    return FleetModels(spark, model_folder(spark, data_dir), lambda: features(spark, data_dir))
 
 
-def trained_models(spark, data_dir):
-    """Models fitted on the folder's data: loaded from the model folder, or fitted and saved there."""
-    return _model_session(spark, data_dir)[1]
+def random_search_cv_job(spark, data_dir):
+    """Every candidate of both searches with its cross-validated score."""
+    models = trained_models(spark, data_dir)
+    return models.search("rul").unionByName(models.search("state"))
 
 
 def rul_model_training_job(spark, data_dir):
-    """Held-out forecasts of the fitted regressor; its errors and top drivers are written beside the models."""
+    """Held-out forecasts of the fitted regressor; its errors and top drivers are written beside them."""
     from wearline.operators.ensemble import top_drivers
-    from wearline.plans.training import sampled_importance
 
-    feats, models = _model_session(spark, data_dir)
-    errors = models.rul_holdout.select(
-        F.lit("trained").alias("model_version"), "*", (F.col("rul_predicted") - F.col("rul_actual")).alias("error")
-    )
-    publish(spark, fc.regression_metrics(errors), "rul-metrics")
-    publish(spark, top_drivers(sampled_importance(spark, feats, models)), "model-drivers")
+    models = trained_models(spark, data_dir)
+    publish(spark, fc.regression_metrics(fc.holdout_errors(models.rul_holdout)), "rul-metrics")
+    publish(spark, top_drivers(models.importance("rul")), "rul-drivers")
     return models.rul_holdout
 
 
+def _holdout_cells(models):
+    return fc.confusion_matrix(fc.holdout_states(models.state_holdout))
+
+
 def state_model_training_job(spark, data_dir):
-    """Held-out states of the fitted classifier; its confusion matrix and reports are written beside the models."""
-    holdout = trained_models(spark, data_dir).state_holdout
-    pairs = holdout.select(
-        F.lit("trained").alias("model_version"),
-        F.col("state_actual").alias("actual_state"),
-        F.col("state_predicted").alias("predicted_state"),
-    )
-    cells = publish(spark, fc.confusion_matrix(pairs), "state-confusion")
+    """Held-out states of the fitted classifier; its reports and top drivers are written beside them."""
+    from wearline.operators.ensemble import top_drivers
+
+    models = trained_models(spark, data_dir)
+    cells = publish(spark, _holdout_cells(models), "state-confusion")
     report = publish(spark, fc.per_class_report(cells), "state-classes")
     publish(spark, fc.classification_metrics(cells, report), "state-metrics")
-    return holdout
+    publish(spark, top_drivers(models.importance("state")), "state-drivers")
+    return models.state_holdout
 
 
-def sampled_shap_importance_job(spark, data_dir):
-    from wearline.plans.training import sampled_importance
+def state_model_confusion_matrix_job(spark, data_dir):
+    return fc.state_shares(trained_models(spark, data_dir).state_holdout)
+
 
-    feats, models = _model_session(spark, data_dir)
-    return sampled_importance(spark, feats, models)
+def sampled_shap_importance_job(spark, data_dir):
+    models = trained_models(spark, data_dir)
+    return models.importance("rul").unionByName(models.importance("state"))
 
 
 def batch_predict_rul_job(spark, data_dir):
-    from wearline.plans.training import batch_predict
+    return publish(spark, trained_models(spark, data_dir).batch_predict(), "fleet-scores")
+
 
-    feats, models = _model_session(spark, data_dir)
-    return publish(spark, batch_predict(feats, models), "fleet-scores")
+def champion_challenger_report_job(spark, data_dir):
+    """Trained models against every deployed version on the same held-out readings, also written as JSON."""
+    models = trained_models(spark, data_dir)
+    return publish(spark, fc.champion_challenger(forecasts(spark, data_dir), models.rul_holdout, models.state_holdout), "challenger-report", "json")
 
 
 def model_summary_report_job(spark, data_dir):
     from wearline.plans.reports import model_summary_report
-    from wearline.plans.training import sampled_importance
-
-    from wearline.plans.reports import write_model_report
-    from wearline.session import work_dir
 
-    feats, models = _model_session(spark, data_dir)
-    importance = sampled_importance(spark, feats, models)
-    report = model_summary_report(spark, models, importance)
-    path = f"{work_dir(spark, 'model-report')}/report"
-    write_model_report(report, path)
-    return spark.read.schema(report.schema).json(path)
+    return publish(spark, model_summary_report(spark, trained_models(spark, data_dir)).coalesce(1), "model-report", "json")
 
 
 # --- CSV ----------------------------------------------------------------------------
