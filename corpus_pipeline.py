@@ -1,8 +1,12 @@
-"""From raw documents to packed training sequences, in stages that each read and return a table."""
+"""From raw documents to packed training sequences, in stages that each read and return a table.
+
+A null text counts as empty, a null id as an id of its own, and an empty table stays empty. Columns
+beyond those a stage reads pass through it, whatever their names; only packing returns its own.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.llm import exact, mixing, near, packing, toxicity
@@ -10,15 +14,20 @@ from wearline.llm.queries import tokenizer_json
 from wearline.llm.staging import small_side, staged
 
 
-def _row_key() -> Column:
-    """Identifies a row by its id and text; rows that repeat both are interchangeable."""
-    return F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key``, a hash of a document's id and text, and ``row``, all its columns.
+
+    Kept whole in ``row``, the columns cannot clash with names used here. Rows that repeat both id and
+    text have one key and are interchangeable.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+    return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows named by doc_id and text hash."""
-    keys = staged(dropped.select(F.xxhash64("doc_id", "_text").alias("_key")).distinct(), "dropped-rows")
-    return docs.withColumn("_key", _row_key()).join(small_side(keys, 16), "_key", "left_anti").select(*docs.columns)
+    keys = staged(dropped.select(F.xxhash64("doc_id", "_text").alias("key")).distinct(), "dropped-rows")
+    return _keyed(docs).join(small_side(keys, 16), "key", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +46,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     again = found.filter(~F.col("kept") & F.col("doc_id").eqNullSafe(F.col("keep_id")))
     if again.isEmpty():
         return single
-    keys = staged(again.select(F.xxhash64("doc_id", "_text").alias("_key")).distinct(), "repeated-rows")
-    marked = single.withColumn("_key", _row_key())
-    repeated = marked.join(small_side(keys, 16), "_key", "left_semi").dropDuplicates(["_key"])
-    return marked.join(small_side(keys, 16), "_key", "left_anti").unionByName(repeated).select(*docs.columns)
+    keys = staged(again.select(F.xxhash64("doc_id", "_text").alias("key")).distinct(), "repeated-rows")
+    marked = _keyed(single)
+    repeated = marked.join(small_side(keys, 16), "key", "left_semi").dropDuplicates(["key"])
+    return marked.join(small_side(keys, 16), "key", "left_anti").unionByName(repeated).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,12 +59,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; those without words are not taken."""
-    sized = docs.select("doc_id", "source", mixing.words_of(F.col("text")).alias("size"), _row_key().alias("_key"))
-    taken = mixing.mix_sources(sized).filter("taken > 0")
-    times = taken.groupBy("_key").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    times = staged(times, "mix-times")
-    chosen = docs.withColumn("_key", _row_key()).join(small_side(times, 20), "_key")
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    keyed = _keyed(docs)
+    size = mixing.words_of(F.col("row.text")).alias("size")
+    taken = mixing.mix_sources(keyed.select("row.doc_id", "row.source", size, F.col("key").alias("_key"))).filter("taken > 0")
+    times = taken.groupBy(F.col("_key").alias("key")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    chosen = keyed.join(small_side(staged(times, "mix-times"), 20), "key")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
