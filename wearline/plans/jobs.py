@@ -557,3 +557,30 @@ def fleet_refresh_job(spark, data_dir):
     folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     store = TableStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/fleet-tables/{folder}")
     return refresh_fleet(store, raw_telemetry(spark, data_dir), read_table(spark, data_dir, "tool_runs"), forecasts(spark, data_dir))
+
+
+# --- planning of tool changes -------------------------------------------------------------
+
+
+def tool_change_schedule_job(spark, data_dir):
+    from wearline.operators.planning import tool_change_schedule
+
+    return tool_change_schedule(clean(spark, data_dir), forecasts(spark, data_dir), current_runs(spark, data_dir))
+
+
+def _alerts(spark, data_dir):
+    from wearline.operators.planning import first_alerts
+
+    return first_alerts(clean(spark, data_dir), forecasts(spark, data_dir))
+
+
+def alert_precision_by_threshold_job(spark, data_dir):
+    from wearline.operators.planning import alert_precision
+
+    return alert_precision(_alerts(spark, data_dir), current_runs(spark, data_dir))
+
+
+def maintenance_policy_backtest_job(spark, data_dir):
+    from wearline.operators.planning import maintenance_policy_backtest
+
+    return maintenance_policy_backtest(_alerts(spark, data_dir), current_runs(spark, data_dir))
