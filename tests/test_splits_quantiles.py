@@ -7,8 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wearline.operators.quantiles import exact_quantiles, global_ranks
-from wearline.operators.splits import _deal, group_holdout_split, group_kfold
+from wearline.operators.quantiles import exact_quantiles
+from wearline.operators.ranking import bucketed_ranks
+from wearline.operators.splits import _deal, feature_matrix, group_holdout_split, group_kfold
+from wearline.plans import jobs
+from wearline.schemas import MODEL_FEATURES
+
 
 def _greedy(sizes, k):
     totals = [0] * k
@@ -45,21 +49,26 @@ def test_holdout_and_folds(spark):
     assert got == _greedy(sizes, 4)
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("accuracy", [20, 200, 10_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rnd = np.random.default_rng(5)
-    vals = [(g, float(v)) for g in ("a", "b") for v in rnd.normal(size=997 if g == "a" else 10)]
-    df = spark.createDataFrame(vals + [("a", None)], "g string, v double").repartition(7)
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", [0.1, 0.25, 0.5, 0.9], 6).collect()}
-    for g in ("a", "b"):
-        xs = np.array([v for gg, v in vals if gg == g])
-        for q in (0.1, 0.25, 0.5, 0.9):
-            assert got[(g, q)] == pytest.approx(np.quantile(xs, q))
+    values = {"a": rnd.normal(size=9970), "b": rnd.normal(size=10), "ties": rnd.integers(0, 4, 5000), "one": np.array([7.0])}
+    rows = [(g, float(v)) for g, vs in values.items() for v in vs]
+    df = spark.createDataFrame([*rows, ("a", None), ("none", None)], "g string, v double").repartition(7)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", probs, accuracy).collect()}
+    assert got == {(g, q): pytest.approx(np.quantile(vs, q)) for g, vs in values.items() for q in probs}
+
+
+def test_fleet_profile_stays_in_the_jvm(spark, sf0001):
+    plan = jobs.fleet_data_profile_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Arrow" not in plan
 
 
-def test_global_ranks_are_a_permutation(spark):
+def test_ranks_are_a_permutation(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
-    ranks = global_ranks(df, [], ["k"], 9)
-    assert ranks.filter(F.col("_rank") != F.col("k")).count() == 0
+    ranks = bucketed_ranks(df, [], F.floor(F.col("k") / 700), ["k"])
+    assert ranks.filter(F.col("_rank") != F.col("k")).count() == 0 and ranks.filter("_n = 5000").count() == 5000
 
 
 def test_split_and_folds_are_exact_on_a_large_fleet(spark):
@@ -68,3 +77,13 @@ def test_split_and_folds_are_exact_on_a_large_fleet(spark):
     assert split.filter("split = 'test'").count() == 50_000 == split.select("split").filter("split = 'test'").count()
     folds = group_kfold(split)
     assert folds.count() == 150_000 == folds.select("unit_id").distinct().count()
+
+
+def test_feature_matrix_leaves_out_incomplete_rows(spark):
+    """Features count up from the row's first number; the second row lacks one."""
+    names = ["unit_id", "cycle", *MODEL_FEATURES, "RUL", "tool_state"]
+    full = [1, 2, *map(float, range(27)), None, "Healthy"]
+    short = [1, 3, *map(float, range(26)), None, 5, None]
+    types = ["long", "int", *["double"] * 27, "int", "string"]
+    rows = spark.createDataFrame([full, short], ", ".join(f"{n} {t}" for n, t in zip(names, types)))
+    assert [tuple(r) for r in feature_matrix(rows).collect()] == [(1, 2, MODEL_FEATURES, list(map(float, range(27))), None, "Healthy")]

@@ -1,7 +1,7 @@
 """Data profiles and quality reports over raw and clean telemetry.
 
 All are aggregates with map-side partial aggregation. Exact quartiles use the
-distributed ranking in :mod:`wearline.operators.quantiles`; dashboard
+brackets of :mod:`wearline.operators.quantiles`; dashboard
 quantiles and distinct counts use mergeable sketches (``percentile_approx``,
 HyperLogLog) so their state per group stays small at any volume.
 """

@@ -1,104 +1,50 @@
 """Exact quantiles without gathering a column into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not survive a fleet-wide column. Here values are
-range-partitioned and sorted (a distributed sort), each partition counts its
-rows per group, and a small table of per-partition offsets turns local
-positions into global ranks. Only the few rows at the wanted ranks leave the
-ranking step. The offsets table has one row per (partition, group), so its size
-is bounded by the partition count times the number of groups.
-
-The same ranking gives exact, seeded selections (a fixed number of test runs)
-without an unpartitioned window.
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
+does not survive a fleet-wide column. Here the approximate quantiles, whose error in rank is bounded,
+bracket each wanted value. Values below the bracket are only counted; the few inside are counted per
+value and put in order. At the default accuracy a bracket holds about one in 2,500 values.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _local_ranks(group_cols: list[str]):
-    def rank(batches):
-        running: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pd.MultiIndex.from_frame(pdf[["_pid", *group_cols]])
-            within = pdf.groupby(["_pid", *group_cols], sort=False).cumcount().to_numpy()
-            start = [running.get(k, 0) for k in keys]
-            pdf = pdf.assign(_lr=within + pd.Series(start, index=pdf.index).to_numpy())
-            last = pdf.groupby(["_pid", *group_cols], sort=False)["_lr"].max()
-            for k, v in last.items():
-                running[k if isinstance(k, tuple) else (k,)] = int(v) + 1
-            yield pdf
-
-    return rank
-
 
-def global_ranks(
-    df: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None = None
-) -> DataFrame:
-    """``df`` with ``_rank``: the 0-based position of each row within its group in ``order_cols`` order.
+ACCURACY = 10_000
 
-    Exact and distributed: one range-partitioned sort, a per-partition count
-    table and local positions; no group is ever gathered into one task.
-    ``order_cols`` should make rows unique within a group for a deterministic
-    result. Group columns must be non-null.
-    """
-    spark = df.sparkSession
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        df.repartitionByRange(nparts, *group_cols, *order_cols)
-        .sortWithinPartitions(*group_cols, *order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    counts = ordered.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_c"))
-    by_pid = Window.partitionBy(*group_cols).orderBy("_pid")
-    offsets = counts.withColumns(
-        {
-            "_off": F.coalesce(F.sum("_c").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "_n": F.sum("_c").over(Window.partitionBy(*group_cols)),
-        }
-    ).drop("_c")
-    schema = T.StructType(ordered.schema.fields + [T.StructField("_lr", T.LongType())])
-    local = ordered.mapInPandas(_local_ranks(group_cols), schema=schema)
-    return (
-        local.join(F.broadcast(offsets), ["_pid", *group_cols])
-        .withColumn("_rank", F.col("_off") + F.col("_lr"))
-        .drop("_pid", "_lr", "_off")
-    )
 
-
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    partitions: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], accuracy: int = ACCURACY) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per group.
 
-    Returns (group..., q, value) for every group with a non-null value. Group
-    columns must be non-null.
+    Returns (group..., q, value) for every group with a non-null value. Group columns must be
+    non-null; there is one broadcast row per group and quantile.
     """
     long = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_ranks(long, group_cols, ["_v"], partitions)
-    sizes = ranked.select(*group_cols, "_n").distinct()
-    targets = sizes.select(
-        *group_cols,
-        "_n",
-        F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"),
-    ).withColumn("_h", F.col("q") * (F.col("_n") - 1))
-    targets = targets.withColumns({"_lo": F.floor("_h").cast("long")}).withColumn(
-        "_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)
+    slack = 2.0 / accuracy
+    below, above = [max(0.0, q - slack) for q in probs], [min(1.0, q + slack) for q in probs]
+    found = long.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", below, accuracy).alias("_below"), F.percentile_approx("_v", above, accuracy).alias("_above"),
+    )
+    wide = F.col("_n") * slack < 8  # in a small group a rank's neighbour could lie outside
+    brackets = found.select(*group_cols, F.inline(F.array(*[
+        F.struct(
+            F.lit(float(q)).alias("q"), (F.lit(float(q)) * (F.col("_n") - 1)).alias("_at"),
+            F.when(wide, F.col("_min")).otherwise(F.col("_below")[i]).alias("_low"),
+            F.when(wide, F.col("_max")).otherwise(F.col("_above")[i]).alias("_high"),
+        )
+        for i, q in enumerate(probs)
+    ])))
+    keys = [*group_cols, "q"]
+    value = F.when(F.col("_v") >= F.col("_low"), F.col("_v"))  # null: below the bracket
+    counts = long.join(F.broadcast(brackets), group_cols).filter("_v <= _high").groupBy(*keys, "_at", value.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
     )
-    wanted = targets.select(*group_cols, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    at_rank = ranked.join(F.broadcast(wanted), [*group_cols, "_rank"], "left_semi").select(*group_cols, "_rank", "_v")
-    lo = at_rank.withColumnsRenamed({"_rank": "_lo", "_v": "_vlo"})
-    hi = at_rank.withColumnsRenamed({"_rank": "_hi", "_v": "_vhi"})
-    out = targets.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])
-    frac = F.col("_h") - F.col("_lo")
-    return out.select(*group_cols, "q", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
+    in_order = Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_end", F.sum("_c").over(in_order))
+    holds = lambda rank: (F.col("_end") > rank) & (F.col("_end") - F.col("_c") <= rank)
+    low, high = F.floor("_at"), F.ceil("_at")
+    at_low, at_high = F.max(F.when(holds(low), F.col("_v"))), F.max(F.when(holds(high), F.col("_v")))
+    ends = ranked.groupBy(*keys, "_at").agg(at_low.alias("_lo"), at_high.alias("_hi"))
+    return ends.select(*keys, (F.col("_lo") + (F.col("_at") - low) * (F.col("_hi") - F.col("_lo"))).alias("value"))

@@ -492,7 +492,7 @@ def export_features_csv(spark, data_dir, target: str) -> DataFrame:
 
     feats = features(spark, data_dir)
     write_csv(feats.select(*FEATURE_TABLE_COLUMNS), target)
-    return read_csv(spark, target, schema=feats.select(*FEATURE_TABLE_COLUMNS).schema).table
+    return read_csv(spark, target, schema=feats.select(*FEATURE_TABLE_COLUMNS).schema, multi_line=False).table
 
 
 def csv_export_features_job(spark, data_dir):

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wearline.session import work_dir
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
     "header": "true",
@@ -81,10 +82,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         table = _restore_empty(reader.option("inferSchema", "true").csv(path))
         return CsvScan(table=table, quarantine=table.limit(0))
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    # One parse feeds both outputs; Spark also requires the parsed rows to be
-    # materialised before the corrupt-record column can be queried on its own.
+    # The files are parsed once, into a table that both outputs read; Spark cannot query the
+    # corrupt-record column of unparsed files on its own.
     raw = reader.schema(with_corrupt).option("columnNameOfCorruptRecord", CORRUPT).csv(path)
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = f"{work_dir(spark, 'csv-rows')}/rows"
+    raw.write.parquet(parsed)
+    raw = spark.read.schema(with_corrupt).parquet(parsed)
     table = _restore_empty(raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT))
     quarantine = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw_line"))
     return CsvScan(table=table, quarantine=quarantine)
