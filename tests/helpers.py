@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["telemetry", "tool_runs", "rul_forecasts", "plant_scenarios", "model_trees"]
+TABLES = ["telemetry", "tool_runs", "rul_forecasts", "machine_stops", "plant_scenarios", "model_trees"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

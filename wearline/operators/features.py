@@ -47,10 +47,10 @@ def cutting_mechanics(df: DataFrame) -> DataFrame:
 
 
 def build_feature_table(
-    clean: DataFrame, segment_cycles: int = SEGMENT_CYCLES, margin: int = HALO_MARGIN
+    clean: DataFrame, segment_cycles: int = SEGMENT_CYCLES, margin: int = HALO_MARGIN, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Feature table of clean readings: one row per reading, 31 columns in table order."""
-    base = cutting_mechanics(clean.select(*FEATURE_BASE_COLUMNS))
+    """Feature table of clean readings: one row per reading, 31 columns in table order, then those to ``keep``."""
+    base = cutting_mechanics(clean.select(*FEATURE_BASE_COLUMNS, *keep))
     seg = segment_rows(base, history=HISTORY, segment_cycles=segment_cycles, margin=margin)
     w = seg.window()
 
@@ -101,7 +101,7 @@ def build_feature_table(
     out = windowed.join(later, ["unit_id", "_seg"], "left").withColumn(
         "vibration_snr_dB", F.coalesce(F.col("_snr_fill"), F.col("_next"), F.lit(0.0))
     )
-    return out.select(*FEATURE_TABLE_COLUMNS)
+    return out.select(*FEATURE_TABLE_COLUMNS, *keep)
 
 
 def feature_report(raw_columns: list[str], features: DataFrame) -> dict:

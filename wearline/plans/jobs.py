@@ -584,3 +584,30 @@ def maintenance_policy_backtest_job(spark, data_dir):
     from wearline.operators.planning import maintenance_policy_backtest
 
     return maintenance_policy_backtest(_alerts(spark, data_dir), current_runs(spark, data_dir))
+
+
+# --- inputs over time, and causes ---------------------------------------------------------
+
+
+def dated_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with each reading's time, stored for jobs that read it more than once."""
+    return publish(spark, build_feature_table(shared_clean(spark, data_dir), keep=("reading_ts",)), "dated-features")
+
+
+def taylor_life_calibration_job(spark, data_dir):
+    from wearline.operators.calibration import lives_by_setup, taylor_life_calibration
+
+    lives = lives_by_setup(last_cycles(spark, data_dir), current_runs(spark, data_dir))
+    return taylor_life_calibration(publish(spark, lives, "lives-by-setup"))
+
+
+def feature_drift_report_job(spark, data_dir):
+    from wearline.operators.drift import feature_drift
+
+    return feature_drift(dated_features(spark, data_dir))
+
+
+def stop_sensor_shifts_job(spark, data_dir):
+    from wearline.operators.stops import stop_sensor_shifts
+
+    return stop_sensor_shifts(read_table(spark, data_dir, "machine_stops"), current_runs(spark, data_dir), shared_clean(spark, data_dir))
