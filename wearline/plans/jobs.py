@@ -611,3 +611,10 @@ def stop_sensor_shifts_job(spark, data_dir):
     from wearline.operators.stops import stop_sensor_shifts
 
     return stop_sensor_shifts(read_table(spark, data_dir, "machine_stops"), current_runs(spark, data_dir), shared_clean(spark, data_dir))
+
+
+def walk_forward_backtest_job(spark, data_dir):
+    from wearline.plans.backtest import backtest_rows, walk_forward_backtest
+
+    rows = publish(spark, backtest_rows(dated_features(spark, data_dir), current_runs(spark, data_dir)), "backtest-rows")
+    return walk_forward_backtest(rows, lambda nodes, name: publish(spark, nodes, name))
