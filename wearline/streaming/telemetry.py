@@ -241,9 +241,12 @@ def start_hourly_line_stats(
     Readings are kept in a log partitioned by reading day. Each batch
     recomputes only the (line, hour) windows its readings fall in, from the
     resolved clean readings of those days (partition pruning), so corrections
-    and late readings are counted exactly. Readings older than the allowance
-    behind the latest reading time of earlier batches are set aside as too late;
-    that horizon is kept in a one-row-per-batch log.
+    and late readings are counted exactly. A correction may move a reading to
+    another day: its latest version is then also filed under the days it has left,
+    where it takes the place of the earlier one, and the hours it has left are
+    recomputed. Readings older than the allowance behind the latest reading time
+    of earlier batches are set aside as too late; that horizon is kept in a
+    one-row-per-batch log, and earlier versions are looked up no further back.
     """
     runs = registry.select("unit_id", "line_id")
 
@@ -256,12 +259,20 @@ def start_hourly_line_stats(
             limit = F.lit(horizon) - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
             write_batch(fresh.filter(F.col("reading_ts") < limit).drop("day"), out.table("too_late"), batch_id)
             fresh = fresh.filter(F.col("reading_ts") >= limit)
-        write_batch(fresh, out.table("clean"), batch_id, partition_by=["day"])
+        day_field = [T.StructField("day", T.DateType())]
+        held = read_log(spark, out.table("clean"), TELEMETRY, day_field).filter(F.col(BATCH) < batch_id).drop(BATCH)
+        if horizon is not None:
+            held = held.filter(F.col("day") >= utc_day(limit))
+        versions = held.join(fresh, ["unit_id", "cycle"], "left_semi").unionByName(fresh)
+        latest = latest_by(versions.drop("day"), ["unit_id", "cycle"], ["ingest_ts"])
+        moved = latest.join(versions.select("unit_id", "cycle", "day").distinct(), ["unit_id", "cycle"]).filter(utc_day("reading_ts") != F.col("day"))
+        write_batch(fresh.unionByName(moved), out.table("clean"), batch_id, partition_by=["day"])
         touched = (
-            fresh.join(runs, "unit_id", "left").select("line_id", _hour().alias("window_start"), "day").distinct()
+            versions.join(runs, "unit_id", "left").select("line_id", _hour().alias("window_start")).distinct()
+            .withColumn("day", utc_day("window_start"))
         ).persist()
         days = [r["day"] for r in touched.select("day").distinct().collect()]
-        readings = read_log(spark, out.table("clean"), TELEMETRY, [T.StructField("day", T.DateType())])
+        readings = read_log(spark, out.table("clean"), TELEMETRY, day_field)
         current = latest_by(readings.filter(F.col("day").isin(days)).drop(BATCH), ["unit_id", "cycle"], ["ingest_ts"])
         windows = touched.drop("day").withColumnsRenamed({"line_id": "_l", "window_start": "_w"})
         in_touched = F.col("line_id").eqNullSafe(F.col("_l")) & (F.col("window_start") == F.col("_w"))
@@ -276,7 +287,10 @@ def start_hourly_line_stats(
                 F.max("spindle_temp_rise_C").alias("max_temp_rise"),
             )
         )
-        write_batch(stats.select(*HOURLY_SCHEMA.fieldNames()), out.table("hourly"), batch_id)
+        same = stats["line_id"].eqNullSafe(windows["_l"]) & (stats["window_start"] == windows["_w"])
+        emptied = windows.join(stats, same, "left_anti").select(F.col("_l").alias("line_id"), F.col("_w").alias("window_start"), F.lit(0).cast("long").alias("readings"))
+        changed = stats.unionByName(emptied, allowMissingColumns=True)
+        write_batch(changed.select(*HOURLY_SCHEMA.fieldNames()), out.table("hourly"), batch_id)
         touched.unpersist()
 
     return _run(telemetry_stream(spark, source, max_files), process, out.checkpoint, "hourly_line_stats", available_now)
@@ -284,4 +298,4 @@ def start_hourly_line_stats(
 
 def hourly_stats_table(spark: SparkSession, out: Paths) -> DataFrame:
     log = read_log(spark, out.table("hourly"), HOURLY_SCHEMA)
-    return latest_by(log, ["line_id", "window_start"], [BATCH]).select(*HOURLY_SCHEMA.fieldNames())
+    return latest_by(log, ["line_id", "window_start"], [BATCH]).filter("readings > 0").select(*HOURLY_SCHEMA.fieldNames())
