@@ -200,6 +200,9 @@ def test_language_scores(docs, rows):
     mine = sorted((r["doc_id"] or -1, r["n_tokens"], r["n_known"], r["base_score"]) for r in got)
     assert np.allclose(np.array(mine), np.array(sorted(want)))
     assert all(r["score"] < 0 and r["train_tokens"] == total for r in got)
+    coded = sorted((r[0] or -1, len((r[1] or "").encode())) for r in rows)
+    rates = sorted((r["doc_id"] or -1, -r["score"] * np.log2(10) / r["bits_per_byte"] - 1) for r in got)
+    assert np.allclose(np.array(rates), np.array(coded))
 
 
 def test_language_scores_do_not_depend_on_which_words_every_task_holds(docs, monkeypatch):

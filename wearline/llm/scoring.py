@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,12 +250,13 @@ def spelled_words(vocabulary: DataFrame, tokens: int) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> DataFrame:
-    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score of every row.
+    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte of every row.
 
     Learns from the rows that ``held_out`` does not name. ``base_score`` is the unigram score of the
     tokens, words and one end, with a tenth added to every count; ``score`` is that of the mixing
-    model for the same tokens. Both are log10 probabilities of the whole text; null is empty. The
-    column ``kind`` names the kinds of training texts; it is not read of held-out rows.
+    model for the same tokens. Both are log10 probabilities of the whole text; null is empty.
+    ``bits_per_byte`` is the length of the text's code under the model, over its bytes and one for its
+    end. The column ``kind`` names the kinds of training texts; it is not read of held-out rows.
 
     Counts cover every training token. The quarter million most frequent words go to every task;
     the others, with their counts by kind, are looked up by a join, added up per stretch and word
@@ -300,7 +302,7 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
     below = tokens + 0.1 * (kinds + 1)
 
     sums = ["_more", "_rest", "_spelled", *names]
-    fields = ["_row", "doc_id", "held_out", "n_tokens", "_stretch", *sums, "_key", "_times"]
+    fields = ["_row", "doc_id", "held_out", "n_tokens", "_bytes", "_stretch", *sums, "_key", "_times"]
 
     def read(batches):
         import uuid
@@ -323,7 +325,7 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
             facts[found, 1] = np.log10((times[place[found]] + 0.1) / below)
             facts[found, 2], facts[found, 3:] = spellings[place[found]], odds[place[found]]
             ids = (uuid.uuid4().int >> 66 & ~0xFFFFFFFF) + np.arange(n)
-            yield table(n, _row=ids, doc_id=batch.column(0), held_out=batch.column(1), n_tokens=np.diff(at) + 1)
+            yield table(n, _row=ids, doc_id=batch.column(0), held_out=batch.column(1), n_tokens=np.diff(at) + 1, _bytes=pc.binary_length(batch.column(2)).cast(pa.int64()))
             row, number, starts = _stretches(at)
             if not len(row):
                 continue
@@ -350,6 +352,7 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         .groupBy("_row").agg(F.sum("_more").alias("_more"), F.sum("_rest").alias("_rest"), F.sum(F.col("_spelled") + _gain([F.col(k) for k in names], totals)).alias("_score"))
     )
     end = F.log10(F.lit((ends + 0.1) / below))
+    score = F.coalesce(F.col("_score"), F.lit(0.0)) + closing
     return scored.filter("_stretch is null").drop(*sums).join(stretches, "_row", "left").select(
         "doc_id",
         "held_out",
@@ -357,5 +360,6 @@ def score_documents(docs: DataFrame, held_out: Column, kind: str = "lang") -> Da
         (F.coalesce(F.round("_more").cast("long"), F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.coalesce("_rest", F.lit(0.0)) + end).alias("base_score"),
-        (F.coalesce("_score", F.lit(0.0)) + closing).alias("score"),
+        score.alias("score"),
+        (score * float(-np.log2(10)) / (F.col("_bytes") + 1)).alias("bits_per_byte"),
     )
