@@ -214,25 +214,93 @@ def test_language_scores_do_not_depend_on_which_words_every_task_holds(docs, mon
     assert np.allclose(np.array(all_frequent), np.array(scores()), rtol=1e-5)
 
 
-def test_spelling_counts_every_context_exactly():
-    """Half a million contexts keep their own counts: a byte that always follows one is all but certain."""
-    n = 500_000
-    context = np.repeat(np.arange(n, dtype=np.uint64), 2)
-    byte, times = np.tile([97, 98], n), np.tile([3, 1], n) * np.repeat(np.arange(1, n + 1), 2)
-    held = scoring.Contexts(context, byte, times)
-    seen = held.seen(context, byte.astype(np.uint64), np.zeros(2 * n))
-    assert np.array_equal(seen[:, 8], times.astype(np.float32)) and np.array_equal(seen[::2, 0], (times[::2] + times[1::2]).astype(np.float32))
-
-
-def test_spelling_does_not_depend_on_the_grouping_of_words(spark, monkeypatch):
-    rng = random.Random(3)
-    words = sorted({"".join(rng.choices("abcdef", k=rng.randint(1, 9))) for _ in range(3000)})
-    made = [(k + 1, bytearray(w.encode()), rng.randint(0, 5)) for k, w in enumerate(words)]
+def _vocabulary(seed=3):
+    """Made-up words, some longer than a row of letters, and their counts, sorted with their closing blank."""
+    rng = random.Random(seed)
+    words = {"".join(rng.choices("abcdef\x01é", k=rng.randint(1, 9))) for _ in range(3000)} | {"a" * n for n in (63, 64, 65, 200)} | {""}
+    return [(w, rng.randint(0, 5)) for w in sorted((w.encode() for w in words), key=lambda w: w + b" ")]
+
+
+def test_spelling_counts_every_beginning_exactly():
+    """However the sorted words are cut into groups, each sees the counts of its beginnings in all of them."""
+    made = _vocabulary()
+    flat = np.zeros((scoring.ALL_SLOTS, 512))
+
+    def odds(cuts):
+        tables = []
+        for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            words, counts = zip(*made[a:b])
+            tables.append(pa.table({"_group": [g] * (b - a), "_sorted": [w + b" " for w in words], "_word": words, "_count": counts}))
+        edges = [e for t in tables for e in scoring._group_edges(t).to_pylist()]
+        everywhere = Counter()
+        for e in edges:
+            everywhere[e["_node"]] += e["_here"]
+        found = defaultdict(list)
+        for g, table in enumerate(tables):
+            mine = [e | {"_beyond": everywhere[e["_node"]] - e["_here"]} for e in edges if e["_group"] == g]
+            bits = scoring.predictions(table["_word"].combine_chunks(), table["_count"].to_numpy(), scoring._beyond(pa.Table.from_pylist(mine)), flat)
+            for word, value, _ in bits:
+                for w, v in zip(word, value[:, :, -1]):
+                    found[cuts[g] + w].append(v)
+        return found
+
+    whole = odds([0, len(made)])
+    for cuts in ([0, 1, 2, 700, 701, 1500, len(made)], [0, 1000, len(made)]):
+        parts = odds(cuts)
+        assert all(np.allclose(whole[w], parts[w]) for w in range(len(made)))
+    # The first bit after "a" by brute force, with the half counts that stand for an unseen context.
+    at = next(k for k, (w, _) in enumerate(made) if w[:1] == b"a" and len(w) > 1)
+    bit = made[at][0][1] >> 7
+    after = [((w + b" ")[1] >> 7, n) for w, n in made if w[:1] == b"a"]
+    same, other = (sum(n for b, n in after if (b == bit) == equal) for equal in (True, False))
+    assert np.isclose(whole[at][1][0], np.log((same + 0.1) / (other + 0.1)), atol=1e-3)
+
+
+def test_spelled_words_are_probabilities_in_any_grouping(spark, monkeypatch):
+    made = [(k, bytearray(w), n) for k, (w, n) in enumerate(_vocabulary())]
     vocabulary = spark.createDataFrame(made, "_key long, _word binary, _count long")
-    scores = lambda: [r["_spelled"] for r in scoring.spelled_words(vocabulary, 9000).orderBy("_key").collect()]
-    few = scores()
-    monkeypatch.setattr(scoring, "GROUP_BYTES", 1000)
-    assert np.allclose(few, scores(), atol=1e-4) and max(few) < 0 and sum(10 ** s for s in few) <= 1
+    scores = lambda: np.array([r["_spelled"] for r in scoring.spelled_words(vocabulary).orderBy("_key").collect()])
+    one = scores()
+    monkeypatch.setattr(scoring, "GROUP_WORDS", 700)
+    several = scores()
+    assert all(len(s) == len(made) and s.max() < 0 and (10 ** s).sum() <= 1 + 1e-6 for s in (one, several))
+    # Weights are learned within each group and averaged, so they differ a little.
+    assert np.abs(one - several).mean() < 0.2
+
+
+def test_echoes_know_only_what_was_read():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(2, 30, n).astype(np.uint64) for n in (0, 1, 2, 400, 0, 90)]
+    at = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+    hit, cost = scoring.echoes(np.concatenate(texts), at)
+    assert (cost <= 0).all() and len(hit) == at[-1]
+    for k, text in enumerate(texts):
+        alone, own = scoring.echoes(text, np.array([0, len(text)]))
+        assert np.array_equal(alone, hit[at[k] : at[k + 1]]) and np.isclose(own[0], cost[k])
+        begun, _ = scoring.echoes(text[: len(text) // 2], np.array([0, len(text) // 2]))
+        assert np.array_equal(begun, alone[: len(text) // 2])
+    want, last = [], [{}, {}]
+    for i, word in enumerate(texts[3].tolist()):
+        one, two = (texts[3][i - 1] if i else 0), (texts[3][i - 2] if i > 1 else 1)
+        want.append(last[1].get((one, two), last[0].get(one)) == word)
+        last[0][one] = last[1][one, two] = word
+    assert hit[at[3] : at[4]].tolist() == want
+    passage = np.arange(2, 402, dtype=np.uint64)
+    repeated, cost = scoring.echoes(np.tile(passage, 3), np.array([0, 1200]))
+    assert not repeated[:401].any() and repeated[401:800].all() and repeated[801:].all() and cost[0] > -20
+
+
+def test_language_scores_depend_on_the_order_of_words(spark):
+    """Made-up texts of equal words: in one they repeat in order, in the other they are shuffled."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+    shuffled = words * 5
+    rng.shuffle(shuffled)
+    rows = [(0, " ".join(words * 5), "en"), (1, " ".join(shuffled), "en"), *((k, " ".join(rng.choices(words, k=50)), "en") for k in range(2, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in scoring.score_documents(docs, F.col("doc_id") < 2).collect()}
+    assert np.isclose(got[0]["base_score"], got[1]["base_score"])
+    assert got[0]["score"] > got[1]["score"] + 100 and got[0]["bits_per_byte"] < got[1]["bits_per_byte"] / 1.5
 
 
 def test_offsets_when_one_id_or_none_has_most_pages(spark):
