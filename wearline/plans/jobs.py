@@ -568,6 +568,12 @@ def tool_change_schedule_job(spark, data_dir):
     return tool_change_schedule(clean(spark, data_dir), forecasts(spark, data_dir), current_runs(spark, data_dir))
 
 
+def similar_run_forecast_job(spark, data_dir):
+    from wearline.operators.similar import similar_run_forecast
+
+    return similar_run_forecast(shared_clean(spark, data_dir), current_runs(spark, data_dir))
+
+
 def _alerts(spark, data_dir):
     from wearline.operators.planning import first_alerts
 
