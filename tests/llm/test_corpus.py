@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearline.llm import archives, exact, hamming, mixing, near, packing, scoring, sharding, tokens, toxicity
 from wearline.llm.components import components
 from wearline.llm.queries import tokenizer_json
+from wearline.llm.transducer import Transducer
 from wearline.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, _text string"
@@ -34,6 +35,14 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
+def test_remembered_segments_take_little_memory():
+    """A worker keeps them from task to task; the words are made up for the test."""
+    reader = Transducer(tokenizer_json())
+    for start in range(0, 400_000, 50_000):
+        reader.token_counts(pa.array([" ".join(f"w{i}" for i in range(start, start + 50_000))]))
+    assert sum(table.nbytes for table in (reader.keys, reader.row, reader.counts, reader.first, reader.ids)) < 16 << 20
+
+
 def test_word_hashes_agree_with_words():
     texts = ["Hello  wörld\thello", None, "", " x ", "a" * 1_200_000 + " b", "hello"]
     hashes, at = word_hashes(pa.array(texts))

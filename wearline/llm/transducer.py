@@ -23,7 +23,7 @@ import pyarrow as pa
 from wearline.llm.words import SPACE, buffers, span_hashes, windows
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_SEGMENTS = 1_000_000
+MOST_SEGMENTS = 250_000
 
 
 def byte_symbols() -> dict[str, int]:

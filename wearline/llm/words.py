@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-WINDOW = 1 << 20
+WINDOW = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -48,13 +48,18 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def portions(batches, column: int, most: int = 4 << 20):
-    """The record batches cut into runs of rows whose texts take about ``most`` bytes, one row at least."""
+    """The record batches cut into runs of rows whose texts take about ``most`` bytes, one row at least.
+
+    Between them Arrow's spare memory goes back to the system: Python workers outlive their tasks, and
+    what each keeps would add up.
+    """
     for batch in batches:
         _, offsets = buffers(batch.column(column))
         start = 0
         while start < len(batch):
             stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + most, side="right")) - 1)
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
             start = stop
 
 
@@ -86,7 +91,7 @@ def next_blank(data: np.ndarray, at: int, end: int, blank: np.ndarray) -> int:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the given spans of ``data``: equal bytes give equal hashes wherever they stand."""
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(18, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
