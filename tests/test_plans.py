@@ -5,7 +5,8 @@ import re
 
 from wearline.operators.features import build_feature_table
 from wearline.operators.health import fleet_health_index
-from wearline.schemas import TELEMETRY
+from wearline.operators.ingest import clean_readings
+from wearline.schemas import FEATURE_BASE_COLUMNS, TELEMETRY
 
 
 def _plan(df) -> str:
@@ -31,3 +32,11 @@ def test_health_joins_back_without_reshuffling_readings(spark, sf0001):
     plan = _plan(fleet_health_index(clean))
     assert "Python" not in plan
     assert len(_segment_exchanges(plan)) == 1
+
+
+def test_columns_not_asked_for_are_not_shuffled(spark, sf0001):
+    raw = spark.read.schema(TELEMETRY).parquet(os.path.join(sf0001, "telemetry.parquet"))
+    some = clean_readings(raw, FEATURE_BASE_COLUMNS)
+    assert "reading_ts" not in _plan(some)
+    whole = clean_readings(raw).select(*FEATURE_BASE_COLUMNS)
+    assert some.columns == whole.columns and some.exceptAll(whole).isEmpty() and whole.exceptAll(some).isEmpty()
