@@ -2,12 +2,13 @@
 
 import datetime as dt
 import random
+import re
 import statistics
 
 import pytest
 from rows import T0, frame, reading
 
-from wearline.operators.drift import feature_drift
+from wearline.operators.drift import feature_drift, ranged_values, value_counts
 from wearline.operators.stops import stop_sensor_shifts
 from wearline.schemas import MACHINE_STOPS, SIGNALS
 
@@ -31,6 +32,16 @@ def test_distance_in_many_ranges_equals_the_definition(spark):
     assert feature_drift(table.limit(0), ["a", "b"]).collect() == []
 
 
+def test_only_values_often_met_are_shuffled_twice(spark):
+    rows = [(dt.date(2026, 1 + k % 2, 1), 0.0 if k % 2 else k / 8) for k in range(400)]
+    values = ranged_values(spark.createDataFrame(rows, "month date, a double"), ["a"], rows_per_range=40)
+    assert [r["_v"] for r in values.filter("_often").select("_v").distinct().collect()] == [0.0]
+    counts = value_counts(values)
+    assert sorted((r["_v"], r["_c"]) for r in counts.collect()) == sorted([(0.0, 200), *((k / 8, 1) for k in range(2, 400, 2)), (0.0, 1)])
+    plan = value_counts(values)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_v#", plan)) == 1
+
+
 def test_shifts_read_all_known_readings_in_any_order_of_time(spark):
     """Cycles 40 to 50 were measured after later ones, so a stop in between knows only some of them."""
     rng = random.Random(5)
