@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import threading
 
 import pytest
 
+from wearline.operators import boosting
 from wearline.operators.boosting import Settings
 from wearline.plans import jobs
 from wearline.plans.backtest import walk_forward_backtest
@@ -38,6 +40,17 @@ def test_each_month_learns_from_runs_that_had_ended(spark):
     assert walk_forward_backtest(table.filter("unit_id < 4"), lambda nodes, name: nodes).collect() == []
 
 
+def test_months_are_fitted_side_by_side(spark, monkeypatch):
+    """Each month's fit waits for the other to start, so one after the other would time out."""
+    both, fit = threading.Barrier(2, timeout=60), boosting.fit
+    monkeypatch.setattr(boosting, "fit", lambda *a: both.wait() is not None and fit(*a))
+    months = [dt.date(2026, m, 1) for m in (1, 2, 3)]
+    rows = [(u, c, m, m, float(c), *[float(c)] * len(MODEL_FEATURES)) for u, m in enumerate(months) for c in range(20)]
+    schema = "unit_id long, cycle int, month date, ended date, label double, " + ", ".join(f"{f} double" for f in MODEL_FEATURES)
+    found = walk_forward_backtest(spark.createDataFrame(rows, schema), lambda nodes, name: nodes, Settings(2, 1, 0.3)).collect()
+    assert [r["month"] for r in found] == months[1:]
+
+
 def test_retraining_beats_the_mean(spark, sf001):
     found = [r for r in jobs.walk_forward_backtest_job(spark, sf001).collect() if r["train_units"] >= 20]
     total = lambda c: sum(r[c] * r["test_rows"] for r in found)
