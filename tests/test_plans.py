@@ -6,6 +6,7 @@ import re
 from wearline.operators.features import build_feature_table
 from wearline.operators.health import fleet_health_index
 from wearline.operators.ingest import clean_readings
+from wearline.plans import jobs
 from wearline.schemas import FEATURE_BASE_COLUMNS, TELEMETRY
 
 
@@ -27,6 +28,13 @@ def test_feature_table_shuffles_readings_once(spark, sf0001):
     assert len(_segment_exchanges(plan)) <= 2
 
 
+def test_feature_jobs_shuffle_stored_readings_only_for_their_windows(spark, sf0001):
+    """The segments are stored first, so their small size is known and no reading is shuffled to find its own."""
+    plan = _plan(jobs.features(spark, sf0001)).split("Initial Plan")[0]
+    signals = re.findall(r"Exchange hashpartitioning\(([^)]*)\).*", plan)
+    assert not [keys for keys in signals if "_chunk" in keys]
+
+
 def test_health_joins_back_without_reshuffling_readings(spark, sf0001):
     clean = spark.read.schema(TELEMETRY).parquet(os.path.join(sf0001, "telemetry.parquet"))
     plan = _plan(fleet_health_index(clean))
