@@ -8,6 +8,10 @@ from rows import frame, reading
 
 from wearline.operators.features import build_feature_table
 from wearline.operators.health import fleet_health_index
+from wearline.operators.sequence import segment_rows
+from wearline.streaming.incremental import readings_of_runs
+from wearline.streaming.logs import write_batch
+from wearline.streaming.telemetry import Paths
 
 
 def _by_cycle(df, unit=1):
@@ -88,6 +92,33 @@ def test_segments_with_gaps_match_unsegmented(spark):
         assert hw.exceptAll(hc).count() == 0
 
 
+def test_long_run_of_sparse_cycles_is_cut(spark):
+    cycles = [c for c in range(1, 40_000, 100) if not 8192 <= c < 16_384]  # a pause of two chunks
+    df = frame(spark, [reading(1, c, vib=1 + c % 7, temp=c % 11, wear=c / 40_000) for c in cycles])
+    rows = segment_rows(df, history=14, segment_cycles=4096, margin=512).rows
+    assert max(r["count"] for r in rows.groupBy("_seg").count().collect()) <= 70
+    whole, cut = build_feature_table(df), build_feature_table(df, segment_cycles=4096, margin=512)
+    assert cut.exceptAll(whole).count() == 0 and whole.exceptAll(cut).count() == 0
+
+
+def test_readings_of_a_long_run_spread_over_tasks(spark, tmp_path):
+    out = Paths(str(tmp_path))
+    rows = [reading(1, c) for c in range(1, 2_000_000, 50_000)] + [reading(2, 1), reading(3, 1)]
+    write_batch(frame(spark, rows), out.table("clean"), 0)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        found = readings_of_runs(spark, out, spark.createDataFrame([(1,), (3,)], "unit_id long"))
+        tasks = [[(r["unit_id"], r["cycle"]) for r in task] for task in found.rdd.glom().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r for task in tasks for r in task) == [(1, c) for c in range(1, 2_000_000, 50_000)] + [(3, 1)]
+    assert max(map(len, tasks)) < 30
+
+
 def test_health_index_within_bounds(spark, odd):
     from wearline.plans import jobs
 

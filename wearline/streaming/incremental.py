@@ -25,18 +25,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearline.operators.features import build_feature_table
 from wearline.operators.ingest import ingest_telemetry
+from wearline.operators.sequence import SEGMENT_CYCLES
 from wearline.schemas import FEATURE_TABLE_COLUMNS, TELEMETRY
 from wearline.streaming.logs import BATCH, read_log, write_batch
 from wearline.streaming.telemetry import Paths, _run, clean_table, telemetry_stream
 
 
+def readings_of_runs(spark: SparkSession, out: Paths, runs: DataFrame) -> DataFrame:
+    """Current clean readings of the given runs.
+
+    They are matched by run and stretch of cycles, so a long run spreads over many tasks.
+    """
+    stretch = F.floor(F.col("cycle") / F.lit(SEGMENT_CYCLES))
+    log = read_log(spark, out.table("clean"), TELEMETRY)
+    wanted = log.select("unit_id", stretch.alias("_stretch")).distinct().join(runs, "unit_id", "left_semi")
+    readings = clean_table(spark, out).withColumn("_stretch", stretch)
+    return readings.join(wanted, ["unit_id", "_stretch"], "left_semi").drop("_stretch")
+
+
 def apply_batch(spark: SparkSession, out: Paths, batch: DataFrame, batch_id: int, **feature_kwargs) -> None:
     """Merge one batch of raw telemetry into the feature table (see module docstring)."""
     fresh = ingest_telemetry(batch).clean
     write_batch(fresh, out.table("clean"), batch_id)
     touched = fresh.select("unit_id").distinct()
-    readings = clean_table(spark, out).join(touched, "unit_id", "left_semi")
-    write_batch(build_feature_table(readings, **feature_kwargs), out.table("features"), batch_id)
+    features = build_feature_table(readings_of_runs(spark, out, touched), **feature_kwargs)
+    write_batch(features, out.table("features"), batch_id)
 
 
 def start_feature_maintenance(
